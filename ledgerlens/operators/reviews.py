@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.cleaning import status_key
 from ledgerlens.operators import rules as R
+from ledgerlens.operators.cleaning import clean_ctes, clean_sql
 from ledgerlens.operators.rules import SUM_TYPE, Rules
 
 
@@ -214,3 +215,131 @@ def user_risk_profile(users: DataFrame, cards: DataFrame, transactions: DataFram
                        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
                        F.coalesce("_vip", F.lit(False)).alias("is_vip_profile"),
                        F.coalesce("_blocked", F.lit(False)).alias("blocked"))
+
+
+# --- the same results in DuckDB SQL over the raw extracts --------------------------
+
+TRANSACTION_LOG_TIMELINE_SQL = clean_ctes("logs", "transactions") + """
+SELECT transaction_id, COUNT(DISTINCT id) AS events, MIN(created_at) AS first_at,
+       MAX(created_at) AS last_at,
+       arg_max(event, (created_at, id)) FILTER (WHERE created_at IS NOT NULL) AS last_event,
+       bool_or(event = 'chargeback') AS has_chargeback
+FROM clean_logs WHERE transaction_id IN (SELECT id FROM clean_transactions)
+GROUP BY 1
+"""
+
+STATUS_LOG_MISMATCH_SQL = clean_ctes("logs", "transactions") + """
+SELECT DISTINCT t.id AS transaction_id, t.status, l.event
+FROM clean_transactions t JOIN clean_logs l ON l.transaction_id = t.id
+WHERE (lower(rtrim(t.status)) = 'success' AND l.event = 'declined')
+   OR (lower(rtrim(t.status)) = 'failed' AND l.event = 'settled')
+"""
+
+CHARGEBACK_RATE_BY_REASON_SQL = clean_ctes("transactions", "cards", "logs") + f""",
+labelled AS (
+  SELECT t.id, COALESCE({R._FRAUD_REASON_SQL}, 'none') AS reason
+  FROM clean_transactions t JOIN clean_cards c ON t.from_card_id = c.id
+)
+SELECT reason, COUNT(*) AS transactions,
+       COUNT(*) FILTER (WHERE id IN (SELECT transaction_id FROM clean_logs WHERE event = 'chargeback'))
+         AS charged_back,
+       COUNT(*) FILTER (WHERE id IN (SELECT transaction_id FROM clean_logs WHERE event = 'chargeback'))
+         / COUNT(*) AS rate
+FROM labelled GROUP BY 1
+"""
+
+REPORT_RECONCILIATION_SQL = clean_ctes("reports") + f""",
+daily AS ({R.DAILY_SUMMARY_SQL.strip()})
+SELECT r.id AS report_id, CAST(r.report_date AS DATE) AS report_date,
+       r.total_transactions AS reported_transactions, r.total_amount AS reported_amount,
+       COALESCE(d.total_transactions, 0) AS computed_transactions,
+       CAST(COALESCE(d.total_amount, 0) AS DECIMAL(30,2)) AS computed_amount,
+       r.total_transactions - COALESCE(d.total_transactions, 0) AS diff_transactions,
+       CAST(r.total_amount - COALESCE(d.total_amount, 0) AS DECIMAL(31,2)) AS diff_amount
+FROM clean_reports r LEFT JOIN daily d ON d.transaction_date = CAST(r.report_date AS DATE)
+WHERE r.report_date IS NOT NULL
+"""
+
+_DUE_SQL = clean_ctes("scheduled_payments") + """,
+p AS (
+  SELECT id, card_id, amount, lower(trim(frequency)) AS f, CAST(next_payment_date AS DATE) AS d
+  FROM clean_scheduled_payments
+  WHERE lower(trim(status)) = 'active' AND next_payment_date IS NOT NULL
+),
+k AS (SELECT range AS k FROM range(0, 2000))
+SELECT p.id AS payment_id, p.card_id, due_date, p.amount FROM (
+  SELECT p.*, CASE
+      WHEN f = 'once' AND k = 0 THEN d
+      WHEN f = 'daily' THEN CAST(d + k * INTERVAL 1 DAY AS DATE)
+      WHEN f = 'weekly' THEN CAST(d + k * INTERVAL 7 DAY AS DATE)
+      WHEN f = 'monthly' THEN CAST(d + k * INTERVAL 1 MONTH AS DATE)
+      WHEN f = 'quarterly' THEN CAST(d + k * INTERVAL 3 MONTH AS DATE)
+    END AS due_date
+  FROM p, k
+) p
+WHERE due_date >= DATE '2025-07-01' AND due_date < DATE '2025-07-31'
+"""
+
+SCHEDULED_PAYMENTS_DUE_SQL = _DUE_SQL
+
+SCHEDULED_PAYMENT_SHORTFALL_SQL = clean_ctes("cards") + f""",
+due AS ({_DUE_SQL.strip()}),
+per_card AS (SELECT card_id, CAST(SUM(amount) AS DECIMAL(30,2)) AS due_amount FROM due GROUP BY 1)
+SELECT c.id AS card_id, c.user_id, c.balance, p.due_amount,
+       CAST(p.due_amount - c.balance AS DECIMAL(31,2)) AS shortfall
+FROM clean_cards c JOIN per_card p ON c.id = p.card_id WHERE p.due_amount > c.balance
+"""
+
+PAYMENTS_ON_BLOCKED_CARDS_SQL = f"""
+WITH zero AS ({R.ZERO_LIMIT_USERS_SQL.strip()}),
+neg AS ({R.NEGATIVE_BALANCE_CARDS_SQL.strip()}),
+sp AS ({clean_sql("scheduled_payments")}),
+cc AS ({clean_sql("cards")})
+SELECT sp.id AS payment_id, sp.card_id, sp.amount,
+       CASE WHEN sp.card_id IN (SELECT card_id FROM neg) THEN 'negative balance'
+            ELSE 'no usable limit' END AS reason
+FROM sp
+WHERE lower(trim(sp.status)) = 'active'
+  AND (sp.card_id IN (SELECT card_id FROM neg)
+       OR sp.card_id IN (SELECT id FROM cc WHERE user_id IN (SELECT user_id FROM zero)))
+"""
+
+BLOCKED_USER_REPORT_SQL = f"""
+WITH v1 AS ({R.INACTIVE_USERS_SQL.strip()}),
+v2 AS ({R.REPEATED_FAILURE_USERS_SQL.strip()}),
+v3 AS ({R.ZERO_LIMIT_USERS_SQL.strip()}),
+ids AS (SELECT user_id FROM v1 UNION SELECT user_id FROM v2 UNION SELECT user_id FROM v3),
+u AS ({clean_sql("users")})
+SELECT ids.user_id, u.name,
+       ids.user_id IN (SELECT user_id FROM v1) AS inactive,
+       ids.user_id IN (SELECT user_id FROM v2) AS repeated_failures,
+       ids.user_id IN (SELECT user_id FROM v3) AS all_cards_zero_limit,
+       concat_ws('; ',
+         CASE WHEN ids.user_id IN (SELECT user_id FROM v1) THEN '{R.INACTIVE_REASON.format(days=90)}' END,
+         CASE WHEN ids.user_id IN (SELECT user_id FROM v2) THEN '{R.FAILURES_REASON}' END,
+         CASE WHEN ids.user_id IN (SELECT user_id FROM v3) THEN '{R.ZERO_LIMIT_REASON}' END) AS reasons
+FROM ids LEFT JOIN u ON ids.user_id = u.id
+"""
+
+USER_RISK_PROFILE_SQL = f"""
+WITH signals AS ({R.FRAUD_SIGNALS_SQL.strip()}),
+vip AS ({R.VIP_PROFILES_SQL.strip()}),
+neg AS ({R.NEGATIVE_BALANCE_CARDS_SQL.strip()}),
+blocked AS ({BLOCKED_USER_REPORT_SQL.strip()}),
+u AS ({clean_sql("users")}),
+c AS ({clean_sql("cards")}),
+t AS ({clean_sql("transactions")})
+SELECT u.id AS user_id,
+  (SELECT COUNT(*) FROM c WHERE c.user_id = u.id) AS cards,
+  (SELECT COUNT(*) FROM t JOIN c ON t.from_card_id = c.id WHERE c.user_id = u.id) AS outgoing,
+  (SELECT COUNT(*) FROM signals s JOIN c ON s.from_card_id = c.id
+    WHERE c.user_id = u.id AND s.fraud_reason = '{R.FRAUD_OVER_LIMIT}') AS over_limit,
+  (SELECT COUNT(*) FROM signals s JOIN c ON s.from_card_id = c.id
+    WHERE c.user_id = u.id AND s.fraud_reason = '{R.FRAUD_HIGH_AMOUNT_FAILED}') AS high_amount_failed,
+  (SELECT COUNT(*) FROM signals s JOIN c ON s.from_card_id = c.id
+    WHERE c.user_id = u.id AND s.fraud_reason = '{R.FRAUD_SUSPICIOUS_STATUS}') AS suspicious_status,
+  (SELECT COUNT(*) FROM neg JOIN c ON neg.card_id = c.id WHERE c.user_id = u.id) AS negative_balance_cards,
+  u.id IN (SELECT user_id FROM vip) AS is_vip_profile,
+  u.id IN (SELECT user_id FROM blocked) AS blocked
+FROM u
+"""
