@@ -46,9 +46,9 @@ def quarantine_invalid_rows_job(spark: SparkSession, data_dir: str) -> DataFrame
     inp = Inputs(spark, data_dir)
     kept, quarantined = Q.quarantine_split(inp.transactions, inp.cards)
     ws = new_workspace(spark)
-    table_replace(kept, ws.table_dir("transactions"), "transactions")
+    table_replace(kept, ws.table_dir("transactions"), "transactions", ws.database)
     return table_replace(quarantined, ws.table_dir("transactions_quarantine"),
-                         "transactions_quarantine")
+                         "transactions_quarantine", ws.database)
 
 
 def dedupe_exact_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +61,20 @@ def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_transactions(Q.latest_per_key(raw, "id", ["_file", "_row"]))
 
 
-def upsert_into(spark: SparkSession, table_dir: str, updates: DataFrame,
-                current: DataFrame | None = None, name: str = "transactions") -> DataFrame:
-    """Merge ``updates`` by id into the table ``current`` and publish the new version."""
-    return table_replace(Q.merge_by_key(current, updates, "id"), table_dir, name)
+def upsert_into(spark: SparkSession, table_dir: str, updates: DataFrame, database: str,
+                name: str = "transactions") -> DataFrame:
+    """Merge ``updates`` by id into catalog table ``database.name`` and publish a new version.
+
+    The merged rows are written to a new version folder before the catalog moves, so a
+    run stopped midway leaves the previous table, and repeating the merge changes nothing.
+    """
+    full = f"{database}.{name}"
+    current = spark.table(full) if spark.catalog.tableExists(full) else None
+    return table_replace(Q.merge_by_key(current, updates, "id"), table_dir, name, database)
 
 
 def upsert_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the transactions extract into a fresh id-keyed table; return the table."""
     ws = new_workspace(spark)
-    return upsert_into(spark, ws.table_dir("transactions"), latest_transactions(spark, data_dir))
+    return upsert_into(spark, ws.table_dir("transactions"), latest_transactions(spark, data_dir),
+                       ws.database)

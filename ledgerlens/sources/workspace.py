@@ -79,6 +79,11 @@ class Workspace:
     def state_dir(self, name: str) -> str:
         return f"{self.run_dir}/state/{name}"
 
+    @property
+    def database(self) -> str:
+        """A catalog database private to this run, for jobs that must not share tables."""
+        return "ledgerlens_" + self.run_id.replace("-", "_")
+
     def staging_dir(self, name: str) -> str:
         return f"{self.run_dir}/staging/{name}/{uuid.uuid4().hex[:8]}"
 
