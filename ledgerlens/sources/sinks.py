@@ -71,6 +71,16 @@ def register_table(spark: SparkSession, name: str, location: str, database: str
     return f"{database}.{name}"
 
 
+def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new Parquet version folder under ``table_dir``; return its path."""
+    location = f"{table_dir.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(location)
+    return location
+
+
 def table_replace(df: DataFrame, table_dir: str, name: str, database: str = DATABASE,
                   partition_by: list[str] | None = None) -> DataFrame:
     """Replace table ``name`` with the rows of ``df`` and return the published table.
@@ -79,11 +89,7 @@ def table_replace(df: DataFrame, table_dir: str, name: str, database: str = DATA
     moves to it only when the write has succeeded.
     """
     spark = df.sparkSession
-    location = f"{table_dir.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
+    location = write_version(df, table_dir, partition_by)
     register_table(spark, name, location, database)
     return spark.read.schema(df.schema).parquet(location)
 

@@ -71,7 +71,8 @@ class Workspace:
         return f"{self.run_dir}/tables/{name}"
 
     def export_dir(self, name: str) -> str:
-        return f"{self.run_dir}/exports/{name}"
+        """A new folder for one CSV export of ``name`` (each call gives a fresh version)."""
+        return f"{self.run_dir}/exports/{name}/v-{uuid.uuid4().hex[:12]}"
 
     def model_dir(self, name: str) -> str:
         return f"{self.run_dir}/models/{name}"
