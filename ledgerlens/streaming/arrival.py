@@ -37,6 +37,6 @@ def late_rows(df: DataFrame, lateness: str = "2 days", id_col: str = "id",
     seen = max_seen_before(df, time_col)
     late = seen.filter(F.col(time_col).isNotNull() & F.col("max_seen_at").isNotNull()
                        & (F.col(time_col) < F.col("max_seen_at") - F.expr(f"INTERVAL {lateness}")))
-    seconds = F.unix_timestamp("max_seen_at") - F.unix_timestamp(time_col)
+    micros = F.timestamp_diff("MICROSECOND", F.col(time_col), F.col("max_seen_at"))
     return late.select(F.col(id_col).alias("transaction_id"), time_col, "max_seen_at",
-                       seconds.cast("bigint").alias("lateness_seconds"))
+                       F.floor(micros / 1000000).cast("bigint").alias("lateness_seconds"))

@@ -45,13 +45,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def stream_extract(spark: SparkSession, folder: str, table: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None,
+                   pattern: str | None = None) -> DataFrame:
     """The Parquet files of ``table`` in ``folder`` as a stream, with arrival positions.
 
-    ``_file`` and ``_row`` (row index inside the file) give the arrival order.
+    Files are those matching ``pattern`` (by default ``<table>.parquet``). ``_file`` and
+    ``_row`` (row index inside the file) give the arrival order.
     """
     reader = (spark.readStream.schema(EXTRACT_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}.parquet"))
+              .option("pathGlobFilter", pattern or f"{table}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(folder)
@@ -106,12 +108,13 @@ def _read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def stream_fraud_signals(spark: SparkSession, folder: str, cards: DataFrame, ws: Workspace,
-                         rules: R.Rules = R.Rules()) -> DataFrame:
+                         rules: R.Rules = R.Rules(), pattern: str | None = None) -> DataFrame:
     """Append fraud signals of arriving transactions to a file sink; return the sink rows.
 
     Cards are static reference data joined to every micro-batch.
     """
-    stream = clean_stream(stream_extract(spark, folder, "transactions"), "transactions")
+    stream = clean_stream(stream_extract(spark, folder, "transactions", 1, pattern),
+                          "transactions")
     signals = R.fraud_signals(stream.drop("_file", "_row"), cards, rules)
     sink = ws.table_dir("fraud_signals_stream") + "/data"
     run_available(signals.writeStream.format("parquet").outputMode("append"),
@@ -119,13 +122,15 @@ def stream_fraud_signals(spark: SparkSession, folder: str, cards: DataFrame, ws:
     return spark.read.parquet(sink)
 
 
-def stream_daily_summary(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
+def stream_daily_summary(spark: SparkSession, folder: str, ws: Workspace,
+                         pattern: str | None = None) -> DataFrame:
     """Running per-day totals, merged into the summary table after every batch.
 
     No watermark: a row arriving days late still updates its own day. The state holds
     one row per calendar day, so it stays small.
     """
-    stream = clean_stream(stream_extract(spark, folder, "transactions"), "transactions")
+    stream = clean_stream(stream_extract(spark, folder, "transactions", 1, pattern),
+                          "transactions")
     s = status_key("status")
     daily = (stream.groupBy(F.to_date("created_at").alias("transaction_date"))
              .agg(F.count(F.lit(1)).alias("total_transactions"),
@@ -140,7 +145,8 @@ def stream_daily_summary(spark: SparkSession, folder: str, ws: Workspace) -> Dat
 
 
 def stream_card_velocity(spark: SparkSession, folder: str, ws: Workspace, min_rows: int = 5,
-                         minutes: int = 10, watermark: str | None = None) -> DataFrame:
+                         minutes: int = 10, watermark: str | None = None,
+                         pattern: str | None = None) -> DataFrame:
     """(card, ten-minute window) pairs with at least ``min_rows`` transactions.
 
     Counts only grow, so each batch merges the windows that have reached the threshold.
@@ -148,7 +154,8 @@ def stream_card_velocity(spark: SparkSession, folder: str, ws: Workspace, min_ro
     watermark such as '2 days' bounds the state at the cost of ignoring later rows.
     """
     use_rocksdb_state(spark)
-    stream = clean_stream(stream_extract(spark, folder, "transactions"), "transactions")
+    stream = clean_stream(stream_extract(spark, folder, "transactions", 1, pattern),
+                          "transactions")
     rows = stream.filter(F.col("from_card_id").isNotNull() & F.col("created_at").isNotNull())
     if watermark:
         rows = rows.withWatermark("created_at", watermark)
@@ -206,7 +213,8 @@ def _alert_once(min_failures: int):
 
 
 def stream_failure_alerts(spark: SparkSession, folder: str, users: DataFrame, cards: DataFrame,
-                          ws: Workspace, min_failures: int = 5) -> DataFrame:
+                          ws: Workspace, min_failures: int = 5,
+                          pattern: str | None = None) -> DataFrame:
     """One alert per user, at the arrival of their ``min_failures``-th failed transaction.
 
     Failed rows are mapped to their sender's user by a stream-static join, then a
@@ -214,7 +222,8 @@ def stream_failure_alerts(spark: SparkSession, folder: str, users: DataFrame, ca
     rows per user are kept, so a user with very many failures needs no more memory.
     """
     use_rocksdb_state(spark)
-    stream = clean_stream(stream_extract(spark, folder, "transactions"), "transactions")
+    stream = clean_stream(stream_extract(spark, folder, "transactions", 1, pattern),
+                          "transactions")
     failed = stream.filter(status_key("status") == "failed").select("id", "from_card_id",
                                                                     "_file", "_row")
     owners = (cards.filter(F.col("user_id").isNotNull())
@@ -230,14 +239,16 @@ def stream_failure_alerts(spark: SparkSession, folder: str, users: DataFrame, ca
     return _read_sink(spark, sink, ALERT_SCHEMA)
 
 
-def stream_log_ingest(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
+def stream_log_ingest(spark: SparkSession, folder: str, ws: Workspace,
+                      pattern: str | None = None) -> DataFrame:
     """Load arriving logs once per id into the logs table, with the event time typed.
 
     The stream remembers every loaded id in its state, so redelivered rows are dropped
     within a batch, across batches and across restarts.
     """
     use_rocksdb_state(spark)
-    stream = clean_stream(stream_extract(spark, folder, "logs"), "logs").drop("_file", "_row")
+    stream = clean_stream(stream_extract(spark, folder, "logs", 1, pattern), "logs").drop(
+        "_file", "_row")
     unique = stream.dropDuplicates(["id"])
     sink = ws.table_dir("logs_stream") + "/data"
     run_available(unique.writeStream.format("parquet").outputMode("append"),
