@@ -28,9 +28,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white-space characters removed around numbers and flags.
+SPACE_CHARS = " \t\n\r\f\u000b"
+
+
 def strip_space(c: str | Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(SPACE_CHARS))
 
 
 def parse_number(c: str | Column, to_type: str = MONEY_TYPE) -> Column:
@@ -96,8 +100,15 @@ def is_status(c: str | Column, word: str) -> Column:
 
 
 # DuckDB SQL templates of the same rules, for independent expected results in tests.
+_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
+
+def _strip_sql(col: str) -> str:
+    return f"trim({col}, {_SPACE_SQL})"
+
+
 def parse_number_sql(col: str, to_type: str = MONEY_TYPE) -> str:
-    text = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    text = _strip_sql(col)
     return (f"CASE WHEN regexp_full_match({text}, '{NUMBER_PATTERN[1:-1]}') "
             f"THEN TRY_CAST({text} AS {to_type.upper()}) END")
 
@@ -107,7 +118,7 @@ def money_sql(col: str, to_type: str = MONEY_TYPE) -> str:
 
 
 def count_sql(col: str) -> str:
-    text = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    text = _strip_sql(col)
     return (f"COALESCE(TRY_CAST(TRUNC(CASE WHEN regexp_full_match({text}, '{NUMBER_PATTERN[1:-1]}') "
             f"THEN TRY_CAST({text} AS DECIMAL(38,18)) END) AS BIGINT), 0)")
 
@@ -118,7 +129,7 @@ def timestamp_sql(col: str) -> str:
 
 
 def flag_sql(col: str) -> str:
-    text = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    text = _strip_sql(col)
     num = (f"CASE WHEN regexp_full_match({text}, '{NUMBER_PATTERN[1:-1]}') "
            f"THEN TRY_CAST({text} AS DOUBLE) END")
     return (f"CASE WHEN {col} IS NULL THEN TRUE "

@@ -160,61 +160,92 @@ def payments_on_blocked_cards(payments: DataFrame, cards: DataFrame, users: Data
 # --- per-user case files -----------------------------------------------------------
 
 
+BLOCK_FLAGS = ("inactive", "repeated_failures", "all_cards_zero_limit")
+
+
+def _owned_cards(cards: DataFrame) -> DataFrame:
+    return cards.filter(F.col("user_id").isNotNull()).select(
+        F.col("id").alias("card_id"), "user_id", "balance", "limit_amount")
+
+
+def _block_flags(rules: Rules) -> dict[str, Column]:
+    """The three blocking rules as expressions over users joined to their activity."""
+    last = F.col("last_at")
+    return {
+        "inactive": last.isNull() | (last < R.ntz(rules.inactive_cutoff)),
+        "repeated_failures": F.coalesce(F.col("failed") >= rules.min_failures, F.lit(False)),
+        "all_cards_zero_limit": F.coalesce((F.col("cards") > 0)
+                                           & (F.col("cards") == F.col("zero_limit_cards")),
+                                           F.lit(False)),
+    }
+
+
+def _reasons(flags: dict[str, Column], rules: Rules) -> Column:
+    texts = (R.INACTIVE_REASON.format(days=rules.inactive_days), R.FAILURES_REASON,
+             R.ZERO_LIMIT_REASON)
+    return F.concat_ws("; ", *[F.when(flags[f], F.lit(t)) for f, t in zip(BLOCK_FLAGS, texts)])
+
+
 def blocked_user_report(users: DataFrame, cards: DataFrame, transactions: DataFrame,
                         rules: Rules = Rules()) -> DataFrame:
-    """Every user selected by any blocking view, with which rules hold and their reasons."""
-    views = [
-        ("inactive", R.inactive_users(users, cards, transactions, rules)),
-        ("repeated_failures", R.repeated_failure_users(users, cards, transactions, rules)),
-        ("all_cards_zero_limit", R.zero_limit_users(users, cards)),
-    ]
-    tagged = None
-    for flag, view in views:
-        part = view.select("user_id", *[F.lit(f == flag).alias(f) for f, _ in views],
-                           *[F.when(F.lit(f == flag), F.col("block_reason")).alias(f"_r_{f}")
-                             for f, _ in views])
-        tagged = part if tagged is None else tagged.unionByName(part)
-    merged = tagged.groupBy("user_id").agg(
-        *[F.bool_or(f).alias(f) for f, _ in views],
-        *[F.max(f"_r_{f}").alias(f"_r_{f}") for f, _ in views])
-    names = users.select(F.col("id").alias("user_id"), "name")
-    return (merged.join(names, "user_id", "left")
-            .select("user_id", "name", *[f for f, _ in views],
-                    F.concat_ws("; ", *[F.col(f"_r_{f}") for f, _ in views]).alias("reasons")))
+    """Every user selected by any blocking view, with which rules hold and their reasons.
+
+    One per-card pass over the transactions gives each card's latest time and failures;
+    the card rows give the limit counts; every rule is then an expression on one
+    users-to-activity join, so the transactions are read once.
+    """
+    per_card = R.outgoing_per_card(transactions, F.max("created_at").alias("last_at"),
+                                   F.count_if(status_key("status") == "failed").alias("failed"))
+    per_user = (_owned_cards(cards).join(per_card, "card_id", "left").groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("cards"),
+                     F.count_if(F.col("limit_amount") <= 0).alias("zero_limit_cards"),
+                     F.max("last_at").alias("last_at"), F.sum("failed").alias("failed")))
+    joined = users.select(F.col("id").alias("user_id"), "name").join(per_user, "user_id", "left")
+    flags = _block_flags(rules)
+    return (joined.select("user_id", "name", *[e.alias(f) for f, e in flags.items()],
+                          _reasons(flags, rules).alias("reasons"))
+            .filter(F.col("inactive") | F.col("repeated_failures") | F.col("all_cards_zero_limit")))
 
 
 def user_risk_profile(users: DataFrame, cards: DataFrame, transactions: DataFrame,
                       rules: Rules = Rules()) -> DataFrame:
-    """Per user: the counts behind every fraud, VIP and blocking rule."""
-    owned = cards.filter(F.col("user_id").isNotNull()).select(F.col("id").alias("card_id"),
-                                                               "user_id")
-    per_card_out = R.outgoing_per_card(transactions, F.count(F.lit(1)).alias("n"))
-    signals = R.fraud_signals(transactions, cards, rules)
-    per_card_sig = (signals.groupBy(F.col("from_card_id").alias("card_id"))
-                    .agg(*[F.count_if(F.col("fraud_reason") == r).alias(a) for r, a in (
-                        (R.FRAUD_OVER_LIMIT, "over_limit"),
-                        (R.FRAUD_HIGH_AMOUNT_FAILED, "high_amount_failed"),
-                        (R.FRAUD_SUSPICIOUS_STATUS, "suspicious_status"))]))
-    negative = R.negative_balance_cards(cards, rules).select("card_id").withColumn("_neg", F.lit(1))
-    per_user = (owned.join(per_card_out, "card_id", "left").join(per_card_sig, "card_id", "left")
-                .join(negative, "card_id", "left").groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("cards"), F.sum("n").alias("outgoing"),
-                     F.sum("over_limit").alias("over_limit"),
-                     F.sum("high_amount_failed").alias("high_amount_failed"),
-                     F.sum("suspicious_status").alias("suspicious_status"),
-                     F.sum("_neg").alias("negative_balance_cards")))
-    vip = R.vip_profiles(users, cards, transactions, rules).select(
-        "user_id", F.lit(True).alias("_vip"))
-    blocked = blocked_user_report(users, cards, transactions, rules).select(
-        "user_id", F.lit(True).alias("_blocked"))
-    counts = ["cards", "outgoing", "over_limit", "high_amount_failed", "suspicious_status",
-              "negative_balance_cards"]
-    base = (users.select(F.col("id").alias("user_id")).join(per_user, "user_id", "left")
-            .join(vip, "user_id", "left").join(blocked, "user_id", "left"))
-    return base.select("user_id",
-                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
-                       F.coalesce("_vip", F.lit(False)).alias("is_vip_profile"),
-                       F.coalesce("_blocked", F.lit(False)).alias("blocked"))
+    """Per user: the counts behind every fraud, VIP and blocking rule.
+
+    Transactions are read once: joined to their sending card (the fraud rules compare
+    each row with its card's limit) and aggregated per card into every measure the
+    fraud, VIP and blocking rules need; all flags are expressions on one join of users
+    with those per-user sums.
+    """
+    reason = R.fraud_reason(rules)
+    s = status_key("status")
+    per_card = (R.with_sender_card(transactions, cards)
+                .groupBy(F.col("from_card_id").alias("card_id"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"),
+                     F.max("created_at").alias("last_at"), F.count_if(s == "failed").alias("failed"),
+                     F.count_if(reason == R.FRAUD_OVER_LIMIT).alias("over_limit"),
+                     F.count_if(reason == R.FRAUD_HIGH_AMOUNT_FAILED).alias("high_amount_failed"),
+                     F.count_if(reason == R.FRAUD_SUSPICIOUS_STATUS).alias("suspicious_status")))
+    counts = ["n", "over_limit", "high_amount_failed", "suspicious_status"]
+    per_user = (_owned_cards(cards).join(per_card, "card_id", "left").groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("cards"),
+                     F.count_if(F.col("balance") < 0).alias("negative_balance_cards"),
+                     F.count_if(F.col("limit_amount") <= 0).alias("zero_limit_cards"),
+                     *[F.sum(c).alias(c) for c in counts], F.sum("amt").alias("amt"),
+                     F.max("last_at").alias("last_at"), F.sum("failed").alias("failed")))
+    joined = (users.select(F.col("id").alias("user_id"), "total_balance")
+              .join(per_user, "user_id", "left"))
+    vip = ((F.col("total_balance") > F.lit(rules.vip_balance))
+           | F.coalesce(F.col("amt").cast(SUM_TYPE) > F.lit(rules.vip_volume), F.lit(False)))
+    flags = _block_flags(rules)
+    blocked = flags["inactive"] | flags["repeated_failures"] | flags["all_cards_zero_limit"]
+    out_counts = {"cards": "cards", "outgoing": "n", "over_limit": "over_limit",
+                  "high_amount_failed": "high_amount_failed",
+                  "suspicious_status": "suspicious_status",
+                  "negative_balance_cards": "negative_balance_cards"}
+    return joined.select("user_id",
+                         *[F.coalesce(F.col(src), F.lit(0)).cast("bigint").alias(name)
+                           for name, src in out_counts.items()],
+                         vip.alias("is_vip_profile"), blocked.alias("blocked"))
 
 
 # --- the same results in DuckDB SQL over the raw extracts --------------------------
