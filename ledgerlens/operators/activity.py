@@ -209,38 +209,60 @@ def monthly_active_users(cards: DataFrame, transactions: DataFrame) -> DataFrame
                  F.count(F.lit(1)).alias("active_cards")))
 
 
+def _top_values(df: DataFrame, col: str, top: int, distinct: bool) -> list:
+    """The ``top`` largest values of ``col`` (distinct or with repeats), largest first.
+
+    Each task keeps its own ``top`` rows and only those meet on the driver, so the list
+    is bounded by ``top`` whatever the table size.
+    """
+    values = df.select(col).filter(F.col(col).isNotNull())
+    if distinct:
+        values = values.distinct()
+    return [r[0] for r in values.orderBy(F.desc(col)).limit(top).collect()]
+
+
 def top_spenders_ranked(users: DataFrame, cards: DataFrame, transactions: DataFrame,
                         top: int = 100) -> DataFrame:
-    """Users by money sent, dense-ranked; every user whose dense rank is at most ``top``."""
+    """Users by money sent, dense-ranked; every user whose dense rank is at most ``top``.
+
+    The ``top`` largest distinct sums get their dense rank on the driver (a bounded list)
+    and are joined back, so equal sums, however many, share a rank without a window.
+    """
+    spark = transactions.sparkSession
     per_card = R.outgoing_per_card(transactions, F.sum("amount").alias("a"))
     sent = (per_card.join(_user_cards(users, cards), "card_id", "inner").groupBy("user_id")
             .agg(F.sum("a").cast(SUM_TYPE).alias("sent_amount")))
-    cut = (sent.select("sent_amount").filter(F.col("sent_amount").isNotNull()).distinct()
-           .orderBy(F.desc("sent_amount")).limit(top).agg(F.min("sent_amount")).first()[0])
-    if cut is None:
-        cut_filter = F.lit(False)
-    else:
-        cut_filter = F.col("sent_amount") >= F.lit(cut).cast(SUM_TYPE)
-    leaders = sent.filter(cut_filter)
-    ranked = leaders.withColumn(
-        "dense_rank", F.dense_rank().over(Window.orderBy(F.desc("sent_amount"))).cast("int"))
-    return (ranked.join(users.select(F.col("id").alias("user_id"), "name"), "user_id", "inner")
+    amounts = _top_values(sent, "sent_amount", top, distinct=True)
+    ranks = spark.createDataFrame([(a, i + 1) for i, a in enumerate(amounts)],
+                                  f"sent_amount {SUM_TYPE}, dense_rank int")
+    leaders = sent.join(F.broadcast(ranks), "sent_amount", "inner")
+    return (leaders.join(users.select(F.col("id").alias("user_id"), "name"), "user_id", "inner")
             .select("user_id", "name", "sent_amount", "dense_rank"))
 
 
 def top_receiving_cards(transactions: DataFrame, top: int = 20) -> DataFrame:
-    """Cards by money received; every card with rank (1 + cards strictly above) <= ``top``."""
+    """Cards by money received; every card with rank (1 + cards strictly above) <= ``top``.
+
+    The ``top`` largest sums (with repeats) fix the cut-off; each distinct sum at or
+    above it gets rank 1 + the number of larger sums among them, joined back by value.
+    """
+    spark = transactions.sparkSession
     recv = (transactions.filter(F.col("to_card_id").isNotNull()).groupBy("to_card_id")
             .agg(F.sum("amount").cast(SUM_TYPE).alias("received_amount"),
                  F.count(F.lit(1)).alias("received_count")))
-    cut = (recv.select("received_amount").orderBy(F.desc_nulls_last("received_amount"))
-           .limit(top).agg(F.min("received_amount")).first()[0])
-    if cut is None:
-        leaders = recv.filter(F.lit(False))
-    else:
-        leaders = recv.filter(F.col("received_amount") >= F.lit(cut).cast(SUM_TYPE))
-    return leaders.withColumn(
-        "rank", F.rank().over(Window.orderBy(F.desc("received_amount"))).cast("int"))
+    best = _top_values(recv, "received_amount", top, distinct=False)
+    if not best:
+        return recv.withColumn("rank", F.lit(None).cast("int")).filter(F.lit(False))
+    leaders = recv.filter(F.col("received_amount") >= F.lit(best[-1]).cast(SUM_TYPE))
+    per_value = leaders.groupBy("received_amount").agg(F.count(F.lit(1)).alias("_n")).collect()
+    per_value.sort(key=lambda r: r[0], reverse=True)
+    ranks, above = [], 0
+    for amount, n in per_value:
+        ranks.append((amount, above + 1))
+        above += n
+    rank_df = spark.createDataFrame(ranks, f"received_amount {SUM_TYPE}, rank int")
+    return leaders.join(F.broadcast(rank_df), "received_amount", "inner").select(
+        "to_card_id", "received_amount", "received_count", "rank")
 
 
 def running_card_net_flow(transactions: DataFrame, cards: DataFrame) -> DataFrame:
