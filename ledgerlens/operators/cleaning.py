@@ -175,9 +175,59 @@ def clean_ctes(*tables: str) -> str:
     return "WITH " + ",\n".join(f"clean_{t} AS (\n{clean_sql(t)}\n)" for t in tables)
 
 
+# --- column-set coercions ----------------------------------------------------------
+
+
+def coerce_flags(df: DataFrame, columns=FLAG_NAMES, missing: bool = True) -> DataFrame:
+    """Make the present ``columns`` boolean by the flag rule; NULL becomes ``missing``."""
+    return df.withColumns({c: rules.flag(c, missing) for c in columns if c in df.columns})
+
+
+def coerce_numbers(df: DataFrame, columns=NUMERIC_NAMES, fill: int | None = 0,
+                   to_type: str = rules.MONEY_TYPE) -> DataFrame:
+    """Parse the present ``columns`` to ``to_type``; unreadable or missing becomes ``fill``."""
+    return df.withColumns({c: rules.money(c, to_type, fill) for c in columns if c in df.columns})
+
+
+def parse_numbers(df: DataFrame, columns, to_type: str = rules.MONEY_TYPE) -> DataFrame:
+    """Parse the present ``columns`` to ``to_type`` without filling: unreadable is NULL."""
+    return coerce_numbers(df, columns, None, to_type)
+
+
+def coerce_timestamps(df: DataFrame, columns=None, formats: tuple[str, ...] = ()) -> DataFrame:
+    """Parse time columns to ``timestamp_ntz``: ISO text first, then each of ``formats``.
+
+    ``columns`` defaults to the name rule (ending in '_at' or containing 'date').
+    Text no rule can read becomes NULL.
+    """
+    names = [c for c in (columns if columns is not None else df.columns)
+             if c in df.columns and (columns is not None or is_time_name(c))]
+
+    def parsed(c: str) -> Column:
+        tries = [rules.timestamp_value(c)]
+        tries += [F.try_to_timestamp(F.col(c), F.lit(fmt)).cast("timestamp_ntz") for fmt in formats]
+        return F.coalesce(*tries) if len(tries) > 1 else tries[0]
+
+    return df.withColumns({c: parsed(c) for c in names})
+
+
+def load_metrics(raw_df: DataFrame, clean_df: DataFrame) -> DataFrame:
+    """Rows read and rows produced by a cleaning pass, as one row (two count actions).
+
+    The load itself counts both sides with ``observe`` during its single write instead.
+    """
+    counts = [(raw_df.count(), clean_df.count())]
+    return raw_df.sparkSession.createDataFrame(counts, "total_rows bigint, processed_rows bigint")
+
+
 # --- headers -----------------------------------------------------------------------
 
 
+def trim_headers(df: DataFrame) -> DataFrame:
+    """Strip white space around column names; cell values are untouched."""
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
 def decode_headers(df: DataFrame, table_id: str, columns: dict[str, str]) -> DataFrame:
     """Rename coded headers '<table_id>-<code>' to their mapped names.
 

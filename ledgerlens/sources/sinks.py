@@ -94,6 +94,13 @@ def table_replace(df: DataFrame, table_dir: str, name: str, database: str = DATA
     return spark.read.schema(df.schema).parquet(location)
 
 
+def staged_scan(spark: SparkSession, name: str, database: str = DATABASE) -> DataFrame:
+    """Read a published table back, at the version the catalog currently points to."""
+    full = f"{database}.{name}"
+    spark.catalog.refreshTable(full)
+    return spark.table(full)
+
+
 def table_append(df: DataFrame, location: str) -> None:
     """Append rows to the Parquet table at ``location``, creating it when absent."""
     df.write.mode("append").format("parquet").save(location)
