@@ -13,6 +13,8 @@ Design rules used throughout:
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,6 +137,27 @@ def dormant_cards(cards: DataFrame, transactions: DataFrame, rules: Rules = Rule
             .select("card_id", "user_id", "last_sent_at"))
 
 
+def card_limit_utilisation(cards: DataFrame, transactions: DataFrame, rules: Rules = Rules(),
+                           days: int = 30) -> DataFrame:
+    """Per card: money sent in the ``days`` before the run time against the card's limit.
+
+    Any status counts. ``utilisation`` is spent / limit (NULL for a limit of zero or less);
+    ``over_limit`` tells whether the period's spending exceeds the limit.
+    """
+    start = rules.as_of - timedelta(days=days)
+    recent = transactions.filter((F.col("created_at") >= ntz(start))
+                                 & (F.col("created_at") < ntz(rules.as_of)))
+    spent = R.outgoing_per_card(recent, F.count(F.lit(1)).alias("transactions"),
+                                F.sum("amount").cast(SUM_TYPE).alias("spent"))
+    c = cards.select(F.col("id").alias("card_id"), "user_id", "limit_amount")
+    return (c.join(spent, "card_id", "inner")
+            .select("card_id", "user_id", "limit_amount", "transactions", "spent",
+                    F.when(F.col("limit_amount") > 0,
+                           F.col("spent").cast("double") / F.col("limit_amount").cast("double"))
+                    .alias("utilisation"),
+                    (F.col("spent") > F.col("limit_amount")).alias("over_limit")))
+
+
 # --- per-user statements -----------------------------------------------------------
 
 
@@ -574,3 +597,16 @@ SELECT CAST(created_at AS DATE) AS transaction_date, fraud_reason, COUNT(*) AS s
        CAST(SUM(amount) AS DECIMAL(30,2)) AS amount
 FROM signals GROUP BY 1, 2
 """
+
+CARD_LIMIT_UTILISATION_SQL = clean_ctes("cards", "transactions") + f"""
+SELECT c.id AS card_id, c.user_id, c.limit_amount, COUNT(*) AS transactions,
+       CAST(SUM(t.amount) AS DECIMAL(30,2)) AS spent,
+       CASE WHEN c.limit_amount > 0
+            THEN CAST(CAST(SUM(t.amount) AS DECIMAL(30,2)) AS DOUBLE) / CAST(c.limit_amount AS DOUBLE)
+       END AS utilisation,
+       CAST(SUM(t.amount) AS DECIMAL(30,2)) > c.limit_amount AS over_limit
+FROM clean_transactions t JOIN clean_cards c ON t.from_card_id = c.id
+WHERE t.created_at >= TIMESTAMP '{_R.as_of - timedelta(days=30):%Y-%m-%d %H:%M:%S}'
+  AND t.created_at < TIMESTAMP '{_R.as_of:%Y-%m-%d %H:%M:%S}'
+GROUP BY c.id, c.user_id, c.limit_amount
+"""

@@ -48,6 +48,11 @@ def dormant_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.dormant_cards(inp.cards, inp.transactions)
 
 
+def card_limit_utilisation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return A.card_limit_utilisation(inp.cards, inp.transactions)
+
+
 def net_flow_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return A.net_flow_by_user(inp.users, inp.cards, inp.transactions)

@@ -85,9 +85,6 @@ class Workspace:
         """A catalog database private to this run, for jobs that must not share tables."""
         return "ledgerlens_" + self.run_id.replace("-", "_")
 
-    def staging_dir(self, name: str) -> str:
-        return f"{self.run_dir}/staging/{name}/{uuid.uuid4().hex[:8]}"
-
 
 def new_workspace(spark: SparkSession, root: str | None = None) -> Workspace:
     return Workspace(root=(root or workspace_root(spark)).rstrip("/"), run_id=new_run_id())
