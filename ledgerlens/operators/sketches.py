@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.activity import normalised_type
@@ -43,16 +43,18 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01,
                   slack: float = 0.9) -> DataFrame:
     """Values of ``column`` (non-NULL) holding at least ``share`` of the non-NULL rows.
 
-    Candidates come from a frequent-items summary at ``share * slack`` support; only
-    those candidates (at most ``1 / (share * slack)``) are counted exactly, so the result
-    holds every value at or above ``share`` and none below it. Returns (column, rows).
+    Candidates come from a frequent-items summary at ``share * slack`` support; a second
+    pass counts every candidate exactly and all other rows together (one group), which
+    also gives the total, so the result holds every value at or above ``share`` and none
+    below it. Returns (column, rows).
     """
     rows = df.filter(F.col(column).isNotNull()).select(column)
     candidates = rows.stat.freqItems([column], support=share * slack).first()[0]
     candidates = [c for c in candidates if c is not None]
-    total = rows.count()
-    if not candidates or total == 0:
-        return rows.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).filter(F.lit(False))
-    counted = (rows.filter(F.col(column).isin(candidates)).groupBy(column)
-               .agg(F.count(F.lit(1)).alias("rows")))
-    return counted.filter(F.col("rows") >= F.lit(share * total))
+    key = F.when(F.col(column).isin(candidates), F.col(column)) if candidates else F.lit(None)
+    counted = rows.groupBy(key.cast(df.schema[column].dataType).alias(column)).agg(
+        F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy())
+    return (counted.withColumn("_total", total)
+            .filter(F.col(column).isNotNull() & (F.col("rows") >= F.lit(share) * F.col("_total")))
+            .drop("_total"))
