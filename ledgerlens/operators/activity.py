@@ -296,14 +296,16 @@ def running_card_net_flow(transactions: DataFrame, cards: DataFrame) -> DataFram
     Peers (same time and transaction id) share a block and include each other.
     """
     t = transactions.filter(F.col("created_at").isNotNull())
-    ids = card_ids(cards, "card_id")
-    sent = (t.join(ids.withColumnRenamed("card_id", "from_card_id"), "from_card_id", "left_semi")
-            .select(F.col("from_card_id").alias("card_id"), F.col("id").alias("transaction_id"),
-                    "created_at", (-F.col("amount")).cast("decimal(21,2)").alias("delta")))
-    recv = (t.join(ids.withColumnRenamed("card_id", "to_card_id"), "to_card_id", "left_semi")
-            .select(F.col("to_card_id").alias("card_id"), F.col("id").alias("transaction_id"),
-                    "created_at", F.col("amount").cast("decimal(21,2)").alias("delta")))
-    moves = sent.unionByName(recv).withColumn("_block", F.date_trunc("hour", "created_at"))
+    legs = F.array(
+        F.struct(F.col("from_card_id").alias("card_id"),
+                 (-F.col("amount")).cast("decimal(21,2)").alias("delta")),
+        F.struct(F.col("to_card_id").alias("card_id"),
+                 F.col("amount").cast("decimal(21,2)").alias("delta")))
+    both = (t.select(F.col("id").alias("transaction_id"), "created_at", F.explode(legs).alias("_m"))
+            .select(F.col("_m.card_id").alias("card_id"), "transaction_id", "created_at",
+                    F.col("_m.delta").alias("delta")))
+    moves = both.join(card_ids(cards, "card_id"), "card_id", "left_semi")
+    moves = moves.withColumn("_block", F.date_trunc("hour", "created_at"))
     blocks = moves.groupBy("card_id", "_block").agg(F.sum("delta").alias("_block_sum"))
     before = Window.partitionBy("card_id").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
