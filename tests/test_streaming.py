@@ -146,3 +146,26 @@ def test_log_ingest_drops_redelivered_ids(spark, odd_dir):
     distinct = Inputs(spark, odd_dir).logs.select("id").distinct().count()
     assert out.count() == distinct == again.count()
     assert out.groupBy("id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_failure_alerts_are_not_repeated_after_restart(spark, small_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    staged = tmp_path / "staged"
+    inbox.mkdir()
+    staged.mkdir()
+    first, second = _split_extract(small_dir, staged)
+    inp = Inputs(spark, small_dir)
+    ws = new_workspace(spark)
+    shutil.copy(first, inbox / first.name)
+    early = S.stream_failure_alerts(spark, str(inbox), inp.users, inp.cards, ws,
+                                    pattern="transactions-*.parquet").collect()
+    shutil.copy(second, inbox / second.name)
+    final = S.stream_failure_alerts(spark, str(inbox), inp.users, inp.cards, ws,
+                                    pattern="transactions-*.parquet").collect()
+    again = S.stream_failure_alerts(spark, str(inbox), inp.users, inp.cards, ws,
+                                    pattern="transactions-*.parquet").collect()
+    assert set(map(tuple, early)) <= set(map(tuple, final))
+    assert len({r.user_id for r in final}) == len(final) == len(again)
+    whole = S.stream_failure_alerts(spark, small_dir, inp.users, inp.cards,
+                                    new_workspace(spark)).collect()
+    assert sorted(map(tuple, final)) == sorted(map(tuple, whole))
