@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerlens.sources.workspace import workspace_root
+
 DATABASE = "ledgerlens"
 
 # CSV settings that keep every value through a write and read: RFC 4180 quote doubling,
@@ -56,7 +58,11 @@ def _quote(name: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str = DATABASE) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    """Create the catalog database if absent, with its folder in the workspace."""
+    if spark.catalog.databaseExists(database):
+        return
+    location = f"{workspace_root(spark)}/catalog/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
 
 
 def register_table(spark: SparkSession, name: str, location: str, database: str = DATABASE) -> str:
