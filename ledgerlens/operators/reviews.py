@@ -104,9 +104,13 @@ def scheduled_payments_due(payments: DataFrame, start: datetime = R.DEFAULT_AS_O
     freq = F.lower(F.trim("frequency"))
     d = F.to_date("next_payment_date")
     gap = F.datediff(first, d)
-    step_from = lambda step: F.greatest(F.lit(0), F.ceil(gap / step)).cast("int")
-    daily_first = F.date_add(d, step_from(1) * 1)
-    weekly_first = F.date_add(d, step_from(7) * 7)
+
+    def steps_to_window(step_days: int) -> Column:
+        """Whole steps of ``step_days`` from d to the first date on or after the window."""
+        return F.greatest(F.lit(0), F.ceil(gap / step_days)).cast("int")
+
+    daily_first = F.date_add(d, steps_to_window(1))
+    weekly_first = F.date_add(d, steps_to_window(7) * 7)
     month_k = F.greatest(F.lit(0), F.floor(F.months_between(first, d)) - 1).cast("int")
     quarter_k = F.greatest(F.lit(0), F.floor(F.months_between(first, d) / 3) - 1).cast("int")
     horizon = days // 28 + 3

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import date, datetime
 from decimal import Decimal
 
 import duckdb
@@ -79,5 +78,3 @@ def same_rows(df, expected) -> None:
     assert len(got) == len(want), (len(got), len(want))
     assert got == want
 
-
-__all__ = ["duck", "canon", "same_rows", "date", "datetime", "Decimal"]

@@ -141,3 +141,29 @@ def test_views_equal_dataframe_rules(spark, tables, tmp_path):
         got = spark.table(f"{db}.{view}")
         assert got.columns == expected.columns, view
         assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect())), view
+
+
+def test_scheduled_payments_due_edges(spark):
+    from ledgerlens.operators.cleaning import clean_scheduled_payments
+    from ledgerlens.operators.reviews import scheduled_payments_due
+
+    rows = [
+        (1, 10, "100", "Monthly", "2025-05-31", "active", None),     # month end
+        (2, 10, "50", "weekly ", "2025-06-03", "Active ", None),     # starts before the window
+        (3, 11, "7", "once", "2025-08-01", "active", None),          # after the window
+        (4, 11, "7", "ONCE", "2025-07-30", "active", None),          # last day of the window
+        (5, 12, "9", "daily", "2025-07-29", "paused", None),         # not active
+        (6, 12, "9", "quarterly", "2025-04-15", "active", None),
+        (7, 12, "9", "yearly", "2025-07-05", "active", None),        # unknown frequency
+        (8, 12, "9", "daily", "2025-07-29", "active", None),
+    ]
+    from ledgerlens.sources.extracts import EXTRACT_SCHEMAS
+
+    payments = clean_scheduled_payments(spark.createDataFrame(rows, EXTRACT_SCHEMAS[
+        "scheduled_payments"]))
+    got = sorted((r.payment_id, str(r.due_date)) for r in scheduled_payments_due(payments).collect())
+    # Payment 1 falls on 06-30 and then 07-31, the day after the window ends.
+    assert got == [
+        (2, "2025-07-01"), (2, "2025-07-08"), (2, "2025-07-15"), (2, "2025-07-22"),
+        (2, "2025-07-29"), (4, "2025-07-30"), (6, "2025-07-15"), (8, "2025-07-29"),
+        (8, "2025-07-30")]
