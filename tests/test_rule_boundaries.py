@@ -167,3 +167,32 @@ def test_scheduled_payments_due_edges(spark):
         (2, "2025-07-01"), (2, "2025-07-08"), (2, "2025-07-15"), (2, "2025-07-22"),
         (2, "2025-07-29"), (4, "2025-07-30"), (6, "2025-07-15"), (8, "2025-07-29"),
         (8, "2025-07-30")]
+
+
+def test_round_trips_on_made_up_transfers(spark):
+    from ledgerlens.operators.activity import round_trip_transfers
+    from ledgerlens.sources.extracts import EXTRACT_SCHEMAS
+
+    cards = clean_cards(spark.createDataFrame(
+        [(c, 1, "x", "debit", "0", "100", "False", None) for c in (1, 2, 3)],
+        EXTRACT_SCHEMAS["cards"]))
+    # Made-up transfers between cards 1, 2 and 3; card 9 does not exist.
+    rows = [
+        (10, 1, 2, "5", "success", "2025-01-01 23:00:00"),
+        (11, 2, 1, "5", "success", "2025-01-02 22:59:59"),   # 23:59:59 later: a round trip
+        (12, 2, 1, "5", "failed", "2025-01-02 23:00:00"),    # exactly 24 hours: included
+        (13, 2, 1, "5", "success", "2025-01-02 23:00:01"),   # just past 24 hours
+        (11, 2, 1, "5", "success", "2025-01-02 22:59:59"),   # repeated row collapses
+        (14, 1, 1, "5", "success", "2025-01-01 23:30:00"),   # self transfer
+        (15, 3, 9, "5", "success", "2025-01-01 10:00:00"),
+        (16, 9, 3, "5", "success", "2025-01-01 11:00:00"),   # unknown card
+        (17, 3, 2, "5", "success", "2025-01-03 10:00:00"),
+        (18, 2, 3, "6", "success", "2025-01-03 10:00:00"),   # same time: not after
+        (19, 2, 3, "7", "success", None),
+    ]
+    txns = clean_transactions(spark.createDataFrame(
+        [(i, f, t, a, s, ts, "transfer", None) for i, f, t, a, s, ts in rows],
+        EXTRACT_SCHEMAS["transactions"]))
+    got = sorted((r.first_id, r.second_id, r.card_a, r.card_b)
+                 for r in round_trip_transfers(txns, cards).collect())
+    assert got == [(10, 11, 1, 2), (10, 12, 1, 2)]
