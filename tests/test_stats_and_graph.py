@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 import pandas as pd
 
 from ledgerlens.operators import graph as G
@@ -89,3 +90,49 @@ def test_weighted_pagerank_matches_power_iteration(spark):
         r = 0.15 / n + 0.85 * (r @ p + r[out == 0].sum() / n)
     assert abs(sum(got.values()) - 1) < 1e-9
     assert all(abs(got[i] - r[i]) / r[i] < 1e-6 for i in range(n))
+
+
+def test_graph_jobs_match_brute_force_on_tables(spark, small_dir):
+    import pyarrow.parquet as pq
+
+    from ledgerlens.operators import rules as R
+    from ledgerlens.plans import network_jobs as N
+    from ledgerlens.plans.inputs import Inputs
+
+    cards = [r["id"] for r in pq.read_table(f"{small_dir}/cards.parquet").to_pylist()]
+    known = set(cards)
+    txns = pq.read_table(f"{small_dir}/transactions.parquet").to_pylist()
+    edges = [(t["from_card_id"], t["to_card_id"]) for t in txns
+             if t["from_card_id"] in known and t["to_card_id"] in known]
+    parent = {c: c for c in cards}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for c in cards:
+        groups.setdefault(find(c), []).append(c)
+    expected = {c: min(g) for g in groups.values() for c in g}
+    got = {r.card_id: r.component_id for r in N.card_transfer_components_job(spark, small_dir).collect()}
+    assert got == expected
+
+    inp = Inputs(spark, small_dir)
+    seeds = {r.from_card_id for r in R.fraud_signals(inp.transactions, inp.cards)
+             .filter(F.col("fraud_reason") == R.FRAUD_OVER_LIMIT).select("from_card_id").collect()}
+    out = {}
+    for a, b in edges:
+        out.setdefault(a, set()).add(b)
+    hops = {s: 0 for s in seeds}
+    frontier = set(seeds)
+    for h in (1, 2, 3):
+        nxt = {v for u in frontier for v in out.get(u, ()) if v not in hops}
+        hops.update({v: h for v in nxt})
+        frontier = nxt
+    assert {r.card_id: r.hops for r in N.suspicious_reach_job(spark, small_dir).collect()} == hops
