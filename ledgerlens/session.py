@@ -6,16 +6,31 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC wall-clock times (all timestamps are zone-less),
 # adaptive execution for runtime join selection, partition coalescing and skew splits.
+# Coalescing follows the advisory size rather than the core count, and scans read
+# 256 MB splits, so tasks stay a few hundred MB whatever the cluster size.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 200 * 1024 * 1024,
+                           minimum: int = 8) -> int:
+    """Initial shuffle partitions so each holds about ``target_bytes`` of the largest input.
+
+    Adaptive execution then merges small partitions and splits skewed ones, so this only
+    needs to be large enough; for 100 TB of transactions it gives about half a million.
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerlens",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with ``RECOMMENDED_CONF`` applied."""
