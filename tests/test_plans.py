@@ -29,3 +29,12 @@ def test_scan_reads_only_used_columns(spark, small_dir):
     text = plan_text(rule_jobs.fraud_signals_job(spark, small_dir))
     scans = [line for line in text.splitlines() if "ReadSchema" in line]
     assert scans and all("description" not in line for line in scans)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
+def test_no_window_over_all_rows(spark, small_dir, job):
+    import re
+
+    text = plan_text(job(spark, small_dir))
+    # A window with an empty partition list would put every row into one task.
+    assert not re.search(r"Window \[.*\], \[\], \[", text)
