@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from ledgerlens.plans import analytics_jobs, integrity_jobs, rule_jobs
@@ -31,10 +33,19 @@ def test_scan_reads_only_used_columns(spark, small_dir):
     assert scans and all("description" not in line for line in scans)
 
 
+def window_partition_counts(df) -> list[int]:
+    """Number of partition keys of every window operator in the physical plan."""
+    nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
+    return [len(n.get("partitionSpec") or []) for n in nodes
+            if n.get("class", "").endswith("WindowExec")]
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
 def test_no_window_over_all_rows(spark, small_dir, job):
-    import re
+    # A window without partition keys would put every row into one task.
+    assert 0 not in window_partition_counts(job(spark, small_dir))
 
-    text = plan_text(job(spark, small_dir))
-    # A window with an empty partition list would put every row into one task.
-    assert not re.search(r"Window \[.*\], \[\], \[", text)
+
+def test_window_check_sees_unkeyed_windows(spark, small_dir):
+    # The trailing 7-day sums run one window over the daily table, bounded by the calendar.
+    assert window_partition_counts(analytics_jobs.rolling_7day_volume_job(spark, small_dir)) == [0]
