@@ -109,3 +109,27 @@ def test_source_without_id_gets_file_order_ids(spark, tmp_path):
     assert result.errors == 0
     ids = sorted(r.id for r in spark.table(f"{ws.database}.notes").collect())
     assert ids == list(range(1, 51))
+
+
+def test_over_long_csv_row_fails_its_source(spark, tmp_path):
+    # Made-up extracts: one with a short row (padded), one with a row of five fields.
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "t02.csv").write_text('02-00,02-01,02-02\n10,1,"2,50"\n11,1\n')
+    (folder / "t03.csv").write_text('03-00,03-01,03-02\n1,2,"x,y"\n2,3,4,5,6\n')
+    manifest = {
+        "02": {"table": "cards", "file": "t02.csv",
+               "columns": {"00": "id", "01": "user_id", "02": "balance"}},
+        "03": {"table": "transactions", "file": "t03.csv",
+               "columns": {"00": "id", "01": "from_card_id", "02": "status"}},
+    }
+    ws = new_workspace(spark)
+    run = P.ingest_all(spark, manifest_from_dict(manifest), CsvLocator(str(folder)), ws,
+                       datetime(2025, 7, 1), None, ws.database)
+    by_file = {r.source_file: r for r in run.results}
+    assert (by_file["t02.csv"].total_rows, by_file["t02.csv"].errors) == (2, 0)
+    bad = by_file["t03.csv"]
+    assert (bad.total_rows, bad.processed_rows, bad.errors) == (0, 0, 1)
+    assert not spark.catalog.tableExists(f"{ws.database}.transactions")
+    cards = {r.id: r for r in spark.table(f"{ws.database}.cards").collect()}
+    assert cards[11].balance is not None and str(cards[11].balance) == "0.00"
