@@ -24,7 +24,7 @@ from ledgerlens.functions.cleaning import status_key, timestamp_value
 from ledgerlens.operators import rules as R
 from ledgerlens.operators.cleaning import TABLE_SPECS, clean_ctes
 from ledgerlens.plans.inputs import cleaned
-from ledgerlens.sources.extracts import EXTRACT_SCHEMAS, read_extract_with_position
+from ledgerlens.sources.extracts import EXTRACT_SCHEMAS
 from ledgerlens.sources.sinks import register_table, table_replace
 from ledgerlens.sources.workspace import Workspace, new_workspace
 from ledgerlens.streaming.arrival import late_rows
@@ -285,11 +285,34 @@ def stream_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_log_ingest(spark, data_dir, new_workspace(spark))
 
 
+def stream_late_rows(spark: SparkSession, folder: str, ws: Workspace, lateness: str = "2 days",
+                     pattern: str | None = None) -> DataFrame:
+    """Rows more than ``lateness`` behind the latest time seen earlier in their own file.
+
+    A file stream never splits a file between micro-batches, so each batch holds whole
+    files and the blocked running maximum of ``late_rows`` runs on the batch. Rows are
+    merged into the sink table by batch id, so a batch replayed after a failure replaces
+    its own rows instead of adding them twice.
+    """
+    raw = stream_extract(spark, folder, "transactions", 1, pattern)
+    timed = raw.select("id", timestamp_value("created_at").alias("created_at"), "_file", "_row")
+    db = ws.database
+    merge = upsert_sink(ws, "late_rows", ["_batch"], db)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge(late_rows(batch, lateness).withColumn("_batch", F.lit(batch_id).cast("bigint")),
+              batch_id)
+
+    run_available(timed.writeStream.foreachBatch(write), ws.state_dir("late_rows_stream"))
+    name = f"{db}.late_rows"
+    if not spark.catalog.tableExists(name):
+        return late_rows(spark.createDataFrame([], timed.schema), lateness)
+    return spark.table(name).drop("_batch")
+
+
 def stream_late_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions more than two days behind the latest time seen earlier in their file."""
-    raw = read_extract_with_position(spark, data_dir, "transactions")
-    timed = raw.select("id", timestamp_value("created_at").alias("created_at"), "_file", "_row")
-    return late_rows(timed)
+    return stream_late_rows(spark, data_dir, new_workspace(spark))
 
 
 # --- the same results in DuckDB SQL over the raw extracts, where order plays no part ---

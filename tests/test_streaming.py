@@ -169,3 +169,12 @@ def test_failure_alerts_are_not_repeated_after_restart(spark, small_dir, tmp_pat
     whole = S.stream_failure_alerts(spark, small_dir, inp.users, inp.cards,
                                     new_workspace(spark)).collect()
     assert sorted(map(tuple, final)) == sorted(map(tuple, whole))
+
+
+def test_late_rows_stream_equals_the_file_scan(spark, odd_dir, tmp_path):
+    raw = read_extract_with_position(spark, odd_dir, "transactions")
+    timed = raw.select("id", timestamp_value("created_at").alias("created_at"), "_file", "_row")
+    expected = canon(late_rows(timed).collect())
+    ws = new_workspace(spark)
+    assert canon(S.stream_late_rows(spark, odd_dir, ws).collect()) == expected
+    assert canon(S.stream_late_rows(spark, odd_dir, ws).collect()) == expected
