@@ -133,3 +133,25 @@ def test_over_long_csv_row_fails_its_source(spark, tmp_path):
     assert not spark.catalog.tableExists(f"{ws.database}.transactions")
     cards = {r.id: r for r in spark.table(f"{ws.database}.cards").collect()}
     assert cards[11].balance is not None and str(cards[11].balance) == "0.00"
+
+
+def test_views_follow_a_reload(spark, small_dir):
+    from ledgerlens.operators.rules import DEFAULT_AS_OF
+    from ledgerlens.plans.inputs import Inputs
+    from ledgerlens.plans.views import publish_views
+    from ledgerlens.sources.sinks import table_replace
+
+    ws = new_workspace(spark)
+    inp = Inputs(spark, small_dir)
+    for name in ("users", "cards", "transactions"):
+        table_replace(getattr(inp, name), ws.table_dir(name), name, ws.database)
+    publish_views(spark, ws.database, as_of=DEFAULT_AS_OF)
+    before = spark.table(f"{ws.database}.vw_daily_summary").agg(
+        F.sum("total_transactions")).first()[0]
+    # The reload carries only the rows of 2024.
+    earlier = inp.transactions.filter(F.col("created_at") < F.lit("2025-01-01").cast("timestamp_ntz"))
+    table_replace(earlier, ws.table_dir("transactions"), "transactions", ws.database)
+    after = spark.table(f"{ws.database}.vw_daily_summary").agg(
+        F.sum("total_transactions")).first()[0]
+    assert before == inp.transactions.count()
+    assert after == earlier.count() < before
