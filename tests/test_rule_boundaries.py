@@ -196,3 +196,27 @@ def test_round_trips_on_made_up_transfers(spark):
     got = sorted((r.first_id, r.second_id, r.card_a, r.card_b)
                  for r in round_trip_transfers(txns, cards).collect())
     assert got == [(10, 11, 1, 2), (10, 12, 1, 2)]
+
+
+def test_log_timeline_ties_and_untimed_events(spark):
+    from ledgerlens.operators.cleaning import clean_logs
+    from ledgerlens.operators.reviews import transaction_log_timeline
+
+    logs = clean_logs(spark.createDataFrame([
+        (1, 100, "created", None, "2025-01-01 10:00:00"),
+        (2, 100, "settled", None, "2025-01-01 11:00:00"),
+        (3, 100, "chargeback", None, "2025-01-01 11:00:00"),   # same time, larger id wins
+        (3, 100, "chargeback", None, "2025-01-01 11:00:00"),   # repeated log row
+        (4, 100, "declined", None, "N/A"),                     # no time: counted, never last
+        (5, 200, "created", None, None),
+        (6, 999, "created", None, "2025-01-01 10:00:00"),      # no such transaction
+    ], EXTRACT_SCHEMAS["logs"]))
+    txns = clean_transactions(spark.createDataFrame(
+        [(100, 1, 2, "5", "success", "2025-01-01 09:00:00", "transfer", None),
+         (200, 1, 2, "5", "success", "2025-01-01 09:00:00", "transfer", None)],
+        EXTRACT_SCHEMAS["transactions"]))
+    got = {r.transaction_id: (r.events, str(r.first_at), str(r.last_at), r.last_event,
+                              r.has_chargeback)
+           for r in transaction_log_timeline(logs, txns).collect()}
+    assert got == {100: (4, "2025-01-01 10:00:00", "2025-01-01 11:00:00", "chargeback", True),
+                   200: (1, "None", "None", None, False)}
