@@ -155,3 +155,23 @@ def test_views_follow_a_reload(spark, small_dir):
         F.sum("total_transactions")).first()[0]
     assert before == inp.transactions.count()
     assert after == earlier.count() < before
+
+
+def test_csv_source_without_id_is_numbered_in_file_order(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    lines = [f"{i},event {i}" for i in range(3000)]
+    # Two made-up files of coded-header rows; the first sorts before the second.
+    (folder / "t09a.csv").write_text("09-01,09-02\n" + "\n".join(lines[:1700]) + "\n")
+    (folder / "t09b.csv").write_text("09-01,09-02\n" + "\n".join(lines[1700:]) + "\n")
+    entry = SourceEntry("09", "notes", "t09*.csv", {"01": "transaction_id", "02": "event"})
+    ws = new_workspace(spark)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        result = P.ingest_source(spark, entry, CsvLocator(str(folder)), ws, ws.database)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert (result.errors, result.total_rows) == (0, 3000), result.notes
+    rows = sorted(spark.table(f"{ws.database}.notes").collect(), key=lambda r: r.id)
+    assert [r.id for r in rows] == list(range(1, 3001))
+    assert [r.transaction_id for r in rows] == list(range(3000))
