@@ -141,7 +141,10 @@ def stream_daily_summary(spark: SparkSession, folder: str, ws: Workspace,
     run_available(daily.writeStream.outputMode("update")
                   .foreachBatch(upsert_sink(ws, "daily_summary", ["transaction_date"], db)),
                   ws.state_dir("daily_summary_stream"))
-    return spark.table(f"{db}.daily_summary")
+    name = f"{db}.daily_summary"
+    if not spark.catalog.tableExists(name):
+        return spark.createDataFrame([], daily.schema)
+    return spark.table(name)
 
 
 def stream_card_velocity(spark: SparkSession, folder: str, ws: Workspace, min_rows: int = 5,

@@ -175,3 +175,21 @@ def test_csv_source_without_id_is_numbered_in_file_order(spark, tmp_path):
     rows = sorted(spark.table(f"{ws.database}.notes").collect(), key=lambda r: r.id)
     assert [r.id for r in rows] == list(range(1, 3001))
     assert [r.transaction_id for r in rows] == list(range(3000))
+
+
+def test_views_can_read_the_clock(spark, small_dir):
+    from ledgerlens.plans.inputs import Inputs
+    from ledgerlens.plans.views import VIEW_NAMES, publish_views
+    from ledgerlens.sources.sinks import table_replace
+
+    ws = new_workspace(spark)
+    inp = Inputs(spark, small_dir)
+    for name in ("users", "cards", "transactions"):
+        table_replace(getattr(inp, name), ws.table_dir(name), name, ws.database)
+    definitions = {r.view_name: r.definition for r in publish_views(spark, ws.database).collect()}
+    assert "localtimestamp()" in definitions[f"{ws.database}.vw_blocked_users_1"]
+    # Every event lies more than 90 days before today, so every user is inactive.
+    inactive = spark.table(f"{ws.database}.vw_blocked_users_1").count()
+    assert inactive == inp.users.count()
+    for view in VIEW_NAMES:
+        spark.table(f"{ws.database}.{view}").limit(1).collect()
