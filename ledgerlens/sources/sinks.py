@@ -17,7 +17,8 @@ from ledgerlens.sources.workspace import workspace_root
 DATABASE = "ledgerlens"
 
 # CSV settings that keep every value through a write and read: RFC 4180 quote doubling,
-# no white-space trimming, microsecond times, NULL as an empty field and '' as "".
+# no white-space trimming, microsecond times, NULL written as \N and '' as "" (the reader
+# unquotes before comparing with the NULL marker, so an empty marker would turn '' into NULL).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -27,7 +28,7 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
     "encoding": "UTF-8",
 }

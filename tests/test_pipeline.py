@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -193,3 +194,20 @@ def test_views_can_read_the_clock(spark, small_dir):
     assert inactive == inp.users.count()
     for view in VIEW_NAMES:
         spark.table(f"{ws.database}.{view}").limit(1).collect()
+
+
+def test_csv_export_keeps_every_character(spark, tmp_path):
+    from ledgerlens.sources.sinks import csv_sink
+
+    schema = "id bigint, note string, at timestamp_ntz, amount decimal(20,2)"
+    # Made-up notes with the characters a CSV export most often damages.
+    notes = [" leading", "trailing ", "a,b", 'say "hi", ok', "line\nbreak", "Кириллица ʻ",
+             "", None, '""', "\\"]
+    amounts = [Decimal("0.01"), None, Decimal("-12.50"), Decimal("1000000.00"), None,
+               Decimal("0.00"), Decimal("7.10"), None, Decimal("99999999999.99"), Decimal("3.00")]
+    rows = [(i, n, datetime(2024, 1, 1, 10, 0, 0, 123456 + i), a)
+            for i, (n, a) in enumerate(zip(notes, amounts))]
+    df = spark.createDataFrame(rows, schema)
+    path = csv_sink(df, str(tmp_path / "export"))
+    back = csv_scan(spark, path, schema=df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
