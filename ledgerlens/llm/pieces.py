@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tables import per_text, quoted, with_fields
 
 BLANK = "▁"                    # stands for a blank inside pieces
-REMEMBERED_CHUNKS = 1_000_000       # per worker, before it starts anew
+REMEMBERED_CHUNKS = 400_000         # per worker, before it starts anew
 # Chunks up to this length are encoded many at a time and remembered.
 SHORT_CHUNK = 48
 NO_MERGE = np.int64(1) << 62
