@@ -18,10 +18,10 @@ MONEY_TYPE = "decimal(20,2)"
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
 # An optionally signed decimal number, plain or with an exponent: 12, -3.5, .5, 5., 1e3, 2.5E-2.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A calendar date, alone or followed by a space or 'T' and a time with 0 to 6 fraction digits.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -109,7 +109,7 @@ def _strip_sql(col: str) -> str:
 
 def parse_number_sql(col: str, to_type: str = MONEY_TYPE) -> str:
     text = _strip_sql(col)
-    return (f"CASE WHEN regexp_full_match({text}, '{NUMBER_PATTERN[1:-1]}') "
+    return (f"CASE WHEN regexp_full_match({text}, '{NUMBER_PATTERN[1:-2]}') "
             f"THEN TRY_CAST({text} AS {to_type.upper()}) END")
 
 
@@ -119,18 +119,18 @@ def money_sql(col: str, to_type: str = MONEY_TYPE) -> str:
 
 def count_sql(col: str) -> str:
     text = _strip_sql(col)
-    return (f"COALESCE(TRY_CAST(TRUNC(CASE WHEN regexp_full_match({text}, '{NUMBER_PATTERN[1:-1]}') "
+    return (f"COALESCE(TRY_CAST(TRUNC(CASE WHEN regexp_full_match({text}, '{NUMBER_PATTERN[1:-2]}') "
             f"THEN TRY_CAST({text} AS DECIMAL(38,18)) END) AS BIGINT), 0)")
 
 
 def timestamp_sql(col: str) -> str:
-    return (f"CASE WHEN regexp_full_match({col}, '{TIMESTAMP_PATTERN[1:-1]}') "
+    return (f"CASE WHEN regexp_full_match({col}, '{TIMESTAMP_PATTERN[1:-2]}') "
             f"THEN TRY_CAST({col} AS TIMESTAMP) END")
 
 
 def flag_sql(col: str) -> str:
     text = _strip_sql(col)
-    num = (f"CASE WHEN regexp_full_match({text}, '{NUMBER_PATTERN[1:-1]}') "
+    num = (f"CASE WHEN regexp_full_match({text}, '{NUMBER_PATTERN[1:-2]}') "
            f"THEN TRY_CAST({text} AS DOUBLE) END")
     return (f"CASE WHEN {col} IS NULL THEN TRUE "
             f"WHEN lower({text}) = 'false' OR COALESCE({num} = 0, FALSE) THEN FALSE ELSE TRUE END")

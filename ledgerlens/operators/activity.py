@@ -139,7 +139,7 @@ def dormant_cards(cards: DataFrame, transactions: DataFrame, rules: Rules = Rule
 
 def card_limit_utilisation(cards: DataFrame, transactions: DataFrame, rules: Rules = Rules(),
                            days: int = 30) -> DataFrame:
-    """Per card: money sent in the ``days`` before the run time against the card's limit.
+    """Per card, idle ones too: money sent in the ``days`` before the run time and its limit.
 
     Any status counts. ``utilisation`` is spent / limit (NULL for a limit of zero or less);
     ``over_limit`` tells whether the period's spending exceeds the limit.
@@ -150,7 +150,10 @@ def card_limit_utilisation(cards: DataFrame, transactions: DataFrame, rules: Rul
     spent = R.outgoing_per_card(recent, F.count(F.lit(1)).alias("transactions"),
                                 F.sum("amount").cast(SUM_TYPE).alias("spent"))
     c = cards.select(F.col("id").alias("card_id"), "user_id", "limit_amount")
-    return (c.join(spent, "card_id", "inner")
+    joined = (c.join(spent, "card_id", "left")
+              .na.fill(0, ["transactions"])
+              .withColumn("spent", F.coalesce("spent", F.lit(0).cast(SUM_TYPE))))
+    return (joined
             .select("card_id", "user_id", "limit_amount", "transactions", "spent",
                     F.when(F.col("limit_amount") > 0,
                            F.col("spent").cast("double") / F.col("limit_amount").cast("double"))
@@ -305,7 +308,9 @@ def running_card_net_flow(transactions: DataFrame, cards: DataFrame) -> DataFram
             .select(F.col("_m.card_id").alias("card_id"), "transaction_id", "created_at",
                     F.col("_m.delta").alias("delta")))
     moves = both.join(card_ids(cards, "card_id"), "card_id", "left_semi")
-    moves = moves.withColumn("_block", F.date_trunc("hour", "created_at"))
+    # Dealt out by card and hour: the join's own layout would leave a busy card in one task.
+    moves = (moves.withColumn("_block", F.date_trunc("hour", "created_at"))
+             .repartition("card_id", "_block"))
     blocks = moves.groupBy("card_id", "_block").agg(F.sum("delta").alias("_block_sum"))
     before = Window.partitionBy("card_id").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -600,15 +605,14 @@ SELECT CAST(created_at AS DATE) AS transaction_date, fraud_reason, COUNT(*) AS s
 FROM signals GROUP BY 1, 2
 """
 
-CARD_LIMIT_UTILISATION_SQL = clean_ctes("cards", "transactions") + f"""
-SELECT c.id AS card_id, c.user_id, c.limit_amount, COUNT(*) AS transactions,
-       CAST(SUM(t.amount) AS DECIMAL(30,2)) AS spent,
-       CASE WHEN c.limit_amount > 0
-            THEN CAST(CAST(SUM(t.amount) AS DECIMAL(30,2)) AS DOUBLE) / CAST(c.limit_amount AS DOUBLE)
-       END AS utilisation,
-       CAST(SUM(t.amount) AS DECIMAL(30,2)) > c.limit_amount AS over_limit
-FROM clean_transactions t JOIN clean_cards c ON t.from_card_id = c.id
-WHERE t.created_at >= TIMESTAMP '{_R.as_of - timedelta(days=30):%Y-%m-%d %H:%M:%S}'
-  AND t.created_at < TIMESTAMP '{_R.as_of:%Y-%m-%d %H:%M:%S}'
-GROUP BY c.id, c.user_id, c.limit_amount
+CARD_LIMIT_UTILISATION_SQL = clean_ctes("cards", "transactions") + f""",
+recent AS (SELECT from_card_id, COUNT(*) AS n, CAST(SUM(amount) AS DECIMAL(30,2)) AS total
+FROM clean_transactions WHERE created_at >= TIMESTAMP '{_R.as_of - timedelta(days=30):%Y-%m-%d %H:%M:%S}'
+  AND created_at < TIMESTAMP '{_R.as_of:%Y-%m-%d %H:%M:%S}' GROUP BY from_card_id)
+SELECT id AS card_id, user_id, limit_amount, COALESCE(n, 0) AS transactions,
+       COALESCE(total, 0) AS spent,
+       CASE WHEN limit_amount > 0
+            THEN CAST(COALESCE(total, 0) AS DOUBLE) / CAST(limit_amount AS DOUBLE) END AS utilisation,
+       COALESCE(total, 0) > limit_amount AS over_limit
+FROM clean_cards LEFT JOIN recent ON from_card_id = id
 """

@@ -261,8 +261,8 @@ def number_rows_in_file_order(df: DataFrame, file_col: str = "_file", row_col: s
     ``row_col`` is the row's 0-based index inside its file (the Parquet scan's
     ``_metadata.row_index``). One aggregation counts the rows of each file; a running
     total over that table, one row per file, gives each file's offset, and the id is
-    offset + index + 1. No row is shuffled or sorted, and the offsets table is broadcast
-    because its size is the number of files, not rows.
+    offset + index + 1. No row is sorted; Spark sends the
+    offsets to the tasks while they are few.
     """
     sizes = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -271,7 +271,7 @@ def number_rows_in_file_order(df: DataFrame, file_col: str = "_file", row_col: s
                                     .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
     value_cols = [c for c in df.columns if c not in (file_col, row_col, id_col)]
-    return (df.join(F.broadcast(offsets), file_col, "inner")
+    return (df.join(offsets, file_col, "inner")
             .select((F.col("_offset") + F.col(row_col) + 1).cast("bigint").alias(id_col),
                     *value_cols))
 

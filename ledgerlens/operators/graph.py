@@ -80,7 +80,7 @@ def reach_within(seeds: DataFrame, edges: DataFrame, max_hops: int = 3, node: st
     """Nodes reachable from any seed in 0..``max_hops`` directed edges, with the fewest hops."""
     ensure_checkpoint_dir(seeds.sparkSession)
     e = edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).distinct().checkpoint()
-    frontier = seeds.select(F.col(node)).distinct()
+    frontier = seeds.select(F.col(node)).distinct().checkpoint()
     reached = frontier.withColumn("hops", F.lit(0))
     for hop in range(1, max_hops + 1):
         nxt = (frontier.join(e, frontier[node] == e["_s"], "inner")
@@ -121,6 +121,8 @@ def weighted_pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.8
                                                        + dangling / n)).alias("rank"))).checkpoint()
         change = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old"))).first()[0]
         ranks = new.drop("_old")
-        if change is not None and change < tol:
+        if change is None or change < tol:
             break
+    else:
+        raise RuntimeError("ranks did not settle")
     return ranks.select(node, "rank")

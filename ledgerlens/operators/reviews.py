@@ -324,57 +324,3 @@ SELECT c.id AS card_id, c.user_id, c.balance, p.due_amount,
        CAST(p.due_amount - c.balance AS DECIMAL(31,2)) AS shortfall
 FROM clean_cards c JOIN per_card p ON c.id = p.card_id WHERE p.due_amount > c.balance
 """
-
-PAYMENTS_ON_BLOCKED_CARDS_SQL = f"""
-WITH zero AS ({R.ZERO_LIMIT_USERS_SQL.strip()}),
-neg AS ({R.NEGATIVE_BALANCE_CARDS_SQL.strip()}),
-sp AS ({clean_sql("scheduled_payments")}),
-cc AS ({clean_sql("cards")})
-SELECT sp.id AS payment_id, sp.card_id, sp.amount,
-       CASE WHEN sp.card_id IN (SELECT card_id FROM neg) THEN 'negative balance'
-            ELSE 'no usable limit' END AS reason
-FROM sp
-WHERE lower(trim(sp.status)) = 'active'
-  AND (sp.card_id IN (SELECT card_id FROM neg)
-       OR sp.card_id IN (SELECT id FROM cc WHERE user_id IN (SELECT user_id FROM zero)))
-"""
-
-BLOCKED_USER_REPORT_SQL = f"""
-WITH v1 AS ({R.INACTIVE_USERS_SQL.strip()}),
-v2 AS ({R.REPEATED_FAILURE_USERS_SQL.strip()}),
-v3 AS ({R.ZERO_LIMIT_USERS_SQL.strip()}),
-ids AS (SELECT user_id FROM v1 UNION SELECT user_id FROM v2 UNION SELECT user_id FROM v3),
-u AS ({clean_sql("users")})
-SELECT ids.user_id, u.name,
-       ids.user_id IN (SELECT user_id FROM v1) AS inactive,
-       ids.user_id IN (SELECT user_id FROM v2) AS repeated_failures,
-       ids.user_id IN (SELECT user_id FROM v3) AS all_cards_zero_limit,
-       concat_ws('; ',
-         CASE WHEN ids.user_id IN (SELECT user_id FROM v1) THEN '{R.INACTIVE_REASON.format(days=90)}' END,
-         CASE WHEN ids.user_id IN (SELECT user_id FROM v2) THEN '{R.FAILURES_REASON}' END,
-         CASE WHEN ids.user_id IN (SELECT user_id FROM v3) THEN '{R.ZERO_LIMIT_REASON}' END) AS reasons
-FROM ids LEFT JOIN u ON ids.user_id = u.id
-"""
-
-USER_RISK_PROFILE_SQL = f"""
-WITH signals AS ({R.FRAUD_SIGNALS_SQL.strip()}),
-vip AS ({R.VIP_PROFILES_SQL.strip()}),
-neg AS ({R.NEGATIVE_BALANCE_CARDS_SQL.strip()}),
-blocked AS ({BLOCKED_USER_REPORT_SQL.strip()}),
-u AS ({clean_sql("users")}),
-c AS ({clean_sql("cards")}),
-t AS ({clean_sql("transactions")})
-SELECT u.id AS user_id,
-  (SELECT COUNT(*) FROM c WHERE c.user_id = u.id) AS cards,
-  (SELECT COUNT(*) FROM t JOIN c ON t.from_card_id = c.id WHERE c.user_id = u.id) AS outgoing,
-  (SELECT COUNT(*) FROM signals s JOIN c ON s.from_card_id = c.id
-    WHERE c.user_id = u.id AND s.fraud_reason = '{R.FRAUD_OVER_LIMIT}') AS over_limit,
-  (SELECT COUNT(*) FROM signals s JOIN c ON s.from_card_id = c.id
-    WHERE c.user_id = u.id AND s.fraud_reason = '{R.FRAUD_HIGH_AMOUNT_FAILED}') AS high_amount_failed,
-  (SELECT COUNT(*) FROM signals s JOIN c ON s.from_card_id = c.id
-    WHERE c.user_id = u.id AND s.fraud_reason = '{R.FRAUD_SUSPICIOUS_STATUS}') AS suspicious_status,
-  (SELECT COUNT(*) FROM neg JOIN c ON neg.card_id = c.id WHERE c.user_id = u.id) AS negative_balance_cards,
-  u.id IN (SELECT user_id FROM vip) AS is_vip_profile,
-  u.id IN (SELECT user_id FROM blocked) AS blocked
-FROM u
-"""

@@ -1,6 +1,7 @@
 """Approximate answers with bounded memory per task.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``) per group;
+* distinct counts use HyperLogLog sketches: for many small groups ``hll_sketch_agg``, whose
+  sketches start small, for few large ones ``approx_count_distinct``;
 * quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``), whose rank
   error is at most n / accuracy;
 * heavy hitters use the frequent-items summary (Karp, Shenker, Papadimitriou 2003) via
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.activity import normalised_type
 
 
-def approx_distinct_counterparties(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counterparties(transactions: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Per sending card, about how many cards it paid; a sketch has 2^``lg_size`` cells at most."""
     t = transactions.filter(F.col("from_card_id").isNotNull())
     return (t.groupBy("from_card_id")
-            .agg(F.approx_count_distinct("to_card_id", rsd).cast("bigint").alias("approx_receivers")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("to_card_id", lg_size)), F.lit(0))
+                 .cast("bigint").alias("approx_receivers")))
 
 
 def approx_daily_active_cards(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:

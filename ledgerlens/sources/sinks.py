@@ -10,7 +10,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from ledgerlens.sources.workspace import workspace_root
 
@@ -34,9 +35,17 @@ CSV_OPTIONS = {
 }
 
 
+def _replace_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.regexp_replace(df[c], pattern, replacement) for c in texts})
+
+
 def csv_sink(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a folder of CSV parts with a header. ``path`` must be new."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as a folder of CSV parts with a header. ``path`` must be new.
+
+    Text that reads like the NULL marker gets one more backslash, which ``csv_scan`` removes.
+    """
+    _replace_text(df, r"^(\\+N)\z", r"\\$1").write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -51,7 +60,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     reader = reader.option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST")
-    return reader.csv(path)
+    return _replace_text(reader.csv(path), r"^\\(\\+N)\z", "$1")
 
 
 def _quote(name: str) -> str:
@@ -116,9 +125,9 @@ def table_append(df: DataFrame, location: str) -> None:
 def jdbc_replace(df: DataFrame, url: str, table: str, **options: str) -> None:
     """Replace ``table`` in a relational database reachable over JDBC.
 
-    ``truncate`` keeps the database's own column definitions when the table exists;
-    ``batchsize`` and ``numPartitions`` bound the load on the database.
+    The table is created anew with the columns of ``df``; ``batchsize`` and
+    ``numPartitions`` bound the load on the database.
     """
-    opts = {"truncate": "true", "batchsize": "10000", "isolationLevel": "READ_COMMITTED"}
+    opts = {"batchsize": "10000", "isolationLevel": "READ_COMMITTED"}
     opts.update(options)
     df.write.mode("overwrite").options(**opts).jdbc(url, table)

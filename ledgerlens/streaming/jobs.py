@@ -45,18 +45,20 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def stream_extract(spark: SparkSession, folder: str, table: str,
-                   max_files_per_trigger: int | None = None,
+                   files_per_batch: int | None = None,
                    pattern: str | None = None) -> DataFrame:
     """The Parquet files of ``table`` in ``folder`` as a stream, with arrival positions.
 
-    Files are those matching ``pattern`` (by default ``<table>.parquet``). ``_file`` and
-    ``_row`` (row index inside the file) give the arrival order.
+    Files are those matching ``pattern``; by default ``<table>.parquet``, which may be one
+    file or a folder of part files. A batch takes all files that have arrived, or at most
+    ``files_per_batch``. ``_file`` and ``_row`` (row index inside the file) give the arrival
+    order within a batch: by file name, whatever the files' modification times.
     """
-    reader = (spark.readStream.schema(EXTRACT_SCHEMAS[table])
-              .option("pathGlobFilter", pattern or f"{table}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(folder)
+    reader = spark.readStream.schema(EXTRACT_SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    # A pattern, even one with a single match, may name files as well as folders.
+    df = reader.parquet(f"{folder}/{pattern or f'{table}.parquet*'}")
     return df.select("*", F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.row_index").alias("_row"))
 
@@ -108,28 +110,30 @@ def _read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def stream_fraud_signals(spark: SparkSession, folder: str, cards: DataFrame, ws: Workspace,
-                         rules: R.Rules = R.Rules(), pattern: str | None = None) -> DataFrame:
+                         rules: R.Rules = R.Rules(), pattern: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Append fraud signals of arriving transactions to a file sink; return the sink rows.
 
     Cards are static reference data joined to every micro-batch.
     """
-    stream = clean_stream(stream_extract(spark, folder, "transactions", 1, pattern),
+    stream = clean_stream(stream_extract(spark, folder, "transactions", files_per_batch, pattern),
                           "transactions")
     signals = R.fraud_signals(stream.drop("_file", "_row"), cards, rules)
     sink = ws.table_dir("fraud_signals_stream") + "/data"
     run_available(signals.writeStream.format("parquet").outputMode("append"),
                   ws.state_dir("fraud_signals_stream"), sink)
-    return spark.read.parquet(sink)
+    return _read_sink(spark, sink, signals.schema)
 
 
 def stream_daily_summary(spark: SparkSession, folder: str, ws: Workspace,
-                         pattern: str | None = None) -> DataFrame:
+                         pattern: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Running per-day totals, merged into the summary table after every batch.
 
     No watermark: a row arriving days late still updates its own day. The state holds
     one row per calendar day, so it stays small.
     """
-    stream = clean_stream(stream_extract(spark, folder, "transactions", 1, pattern),
+    stream = clean_stream(stream_extract(spark, folder, "transactions", files_per_batch, pattern),
                           "transactions")
     s = status_key("status")
     daily = (stream.groupBy(F.to_date("created_at").alias("transaction_date"))
@@ -149,7 +153,8 @@ def stream_daily_summary(spark: SparkSession, folder: str, ws: Workspace,
 
 def stream_card_velocity(spark: SparkSession, folder: str, ws: Workspace, min_rows: int = 5,
                          minutes: int = 10, watermark: str | None = None,
-                         pattern: str | None = None) -> DataFrame:
+                         pattern: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
     """(card, ten-minute window) pairs with at least ``min_rows`` transactions.
 
     Counts only grow, so each batch merges the windows that have reached the threshold.
@@ -157,7 +162,7 @@ def stream_card_velocity(spark: SparkSession, folder: str, ws: Workspace, min_ro
     watermark such as '2 days' bounds the state at the cost of ignoring later rows.
     """
     use_rocksdb_state(spark)
-    stream = clean_stream(stream_extract(spark, folder, "transactions", 1, pattern),
+    stream = clean_stream(stream_extract(spark, folder, "transactions", files_per_batch, pattern),
                           "transactions")
     rows = stream.filter(F.col("from_card_id").isNotNull() & F.col("created_at").isNotNull())
     if watermark:
@@ -217,7 +222,8 @@ def _alert_once(min_failures: int):
 
 def stream_failure_alerts(spark: SparkSession, folder: str, users: DataFrame, cards: DataFrame,
                           ws: Workspace, min_failures: int = 5,
-                          pattern: str | None = None) -> DataFrame:
+                          pattern: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
     """One alert per user, at the arrival of their ``min_failures``-th failed transaction.
 
     Failed rows are mapped to their sender's user by a stream-static join, then a
@@ -225,7 +231,7 @@ def stream_failure_alerts(spark: SparkSession, folder: str, users: DataFrame, ca
     rows per user are kept, so a user with very many failures needs no more memory.
     """
     use_rocksdb_state(spark)
-    stream = clean_stream(stream_extract(spark, folder, "transactions", 1, pattern),
+    stream = clean_stream(stream_extract(spark, folder, "transactions", files_per_batch, pattern),
                           "transactions")
     failed = stream.filter(status_key("status") == "failed").select("id", "from_card_id",
                                                                     "_file", "_row")
@@ -243,20 +249,21 @@ def stream_failure_alerts(spark: SparkSession, folder: str, users: DataFrame, ca
 
 
 def stream_log_ingest(spark: SparkSession, folder: str, ws: Workspace,
-                      pattern: str | None = None) -> DataFrame:
+                      pattern: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame:
     """Load arriving logs once per id into the logs table, with the event time typed.
 
     The stream remembers every loaded id in its state, so redelivered rows are dropped
     within a batch, across batches and across restarts.
     """
     use_rocksdb_state(spark)
-    stream = clean_stream(stream_extract(spark, folder, "logs", 1, pattern), "logs").drop(
+    stream = clean_stream(stream_extract(spark, folder, "logs", files_per_batch, pattern), "logs").drop(
         "_file", "_row")
     unique = stream.dropDuplicates(["id"])
     sink = ws.table_dir("logs_stream") + "/data"
     run_available(unique.writeStream.format("parquet").outputMode("append"),
                   ws.state_dir("logs_stream"), sink)
-    return spark.read.parquet(sink)
+    return _read_sink(spark, sink, unique.schema)
 
 
 # --- entry points over one data folder -------------------------------------------------
@@ -289,7 +296,8 @@ def stream_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_rows(spark: SparkSession, folder: str, ws: Workspace, lateness: str = "2 days",
-                     pattern: str | None = None) -> DataFrame:
+                     pattern: str | None = None,
+                     files_per_batch: int | None = None) -> DataFrame:
     """Rows more than ``lateness`` behind the latest time seen earlier in their own file.
 
     A file stream never splits a file between micro-batches, so each batch holds whole
@@ -297,7 +305,7 @@ def stream_late_rows(spark: SparkSession, folder: str, ws: Workspace, lateness:
     merged into the sink table by batch id, so a batch replayed after a failure replaces
     its own rows instead of adding them twice.
     """
-    raw = stream_extract(spark, folder, "transactions", 1, pattern)
+    raw = stream_extract(spark, folder, "transactions", files_per_batch, pattern)
     timed = raw.select("id", timestamp_value("created_at").alias("created_at"), "_file", "_row")
     db = ws.database
     merge = upsert_sink(ws, "late_rows", ["_batch"], db)

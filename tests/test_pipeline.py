@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import pipeline as P
 from ledgerlens.plans.load_jobs import run_ingest
 from ledgerlens.sources.manifest import CsvLocator, SourceEntry, TableLocator, manifest_from_dict
-from ledgerlens.sources.sinks import csv_scan
+from ledgerlens.sources.sinks import csv_scan, csv_sink
 from ledgerlens.sources.workspace import new_workspace
 
 
@@ -197,8 +198,6 @@ def test_views_can_read_the_clock(spark, small_dir):
 
 
 def test_csv_export_keeps_every_character(spark, tmp_path):
-    from ledgerlens.sources.sinks import csv_sink
-
     schema = "id bigint, note string, at timestamp_ntz, amount decimal(20,2)"
     # Made-up notes with the characters a CSV export most often damages.
     notes = [" leading", "trailing ", "a,b", 'say "hi", ok', "line\nbreak", "Кириллица ʻ",
@@ -211,3 +210,51 @@ def test_csv_export_keeps_every_character(spark, tmp_path):
     path = csv_sink(df, str(tmp_path / "export"))
     back = csv_scan(spark, path, schema=df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_full_run_without_one_source(spark, small_dir, tmp_path):
+    """The run goes on when an extract is missing, and stamps everything with one time."""
+    from ledgerlens.operators.rules import Rules
+    from ledgerlens.plans.load_jobs import full_refresh
+
+    folder = tmp_path / "extracts"
+    folder.mkdir()
+    for source in Path(small_dir).iterdir():
+        if source.name != "logs.parquet":
+            (folder / source.name).symlink_to(source)
+    as_of = datetime(2026, 3, 1, 8, 0, 0)
+    ws = new_workspace(spark)
+    summary = full_refresh(spark, str(folder), ws, ws.database, Rules(as_of=as_of)).collect()
+    details = {(r.step, r.name): r.detail for r in summary}
+    assert details["constraint", "not_null logs.id"] == "not checked"
+    assert details["constraint", "not_null users.id"] == "ok"
+    assert sum(r.step == "view" for r in summary) == 6
+    stamps = spark.table(f"{ws.database}.vip_users").select("assigned_at").distinct().collect()
+    assert [r[0] for r in stamps] == [as_of]
+    assert spark.table(f"{ws.database}.retrieveinfo").agg({"retrieved_at": "max"}).first()[0] == as_of
+
+
+def test_csv_source_with_quoted_line_break_and_fractional_key(spark, tmp_path):
+    # A made-up extract with a line break in quotes and a key that is no whole number.
+    entry = SourceEntry("07", "notes", "notes.csv", {"01": "id", "02": "card_id", "03": "text"})
+    (tmp_path / "notes.csv").write_text('07-01,07-02,07-03\n1,10.0,"two\nlines"\n2,10.6,one\n')
+    ws = new_workspace(spark)
+    result = P.ingest_source(spark, entry, CsvLocator(str(tmp_path)), ws, ws.database)
+    assert (result.total_rows, result.errors) == (2, 0), result.notes
+    rows = spark.table(f"{ws.database}.notes").orderBy("id").collect()
+    assert [(r.id, r.card_id, r.text) for r in rows] == [(1, 10, "two\nlines"), (2, None, "one")]
+
+
+def test_text_like_the_null_marker_survives_export(spark, tmp_path):
+    # Made-up texts around the marker.
+    values = ["\\N", "\\\\N", "N", "\\", None, "", "\\N\n"]
+    df = spark.createDataFrame(list(enumerate(values)), "id int, text string")
+    back = csv_scan(spark, csv_sink(df, str(tmp_path / "out")), df.schema)
+    assert [r.text for r in back.orderBy("id").collect()] == values
+
+
+def test_time_with_trailing_line_break_is_no_time(spark):
+    from ledgerlens.functions.cleaning import timestamp_value
+
+    df = spark.createDataFrame([("2025-03-01",), ("2025-03-01\n",)], "t string")
+    assert [r[0] is None for r in df.select(timestamp_value("t")).collect()] == [False, True]

@@ -220,3 +220,40 @@ def test_log_timeline_ties_and_untimed_events(spark):
            for r in transaction_log_timeline(logs, txns).collect()}
     assert got == {100: (4, "2025-01-01 10:00:00", "2025-01-01 11:00:00", "chargeback", True),
                    200: (1, "None", "None", None, False)}
+
+
+def test_blocked_user_report_names_every_rule(tables):
+    from ledgerlens.operators.reviews import blocked_user_report
+
+    got = {r.user_id: (r.inactive, r.repeated_failures, r.all_cards_zero_limit)
+           for r in blocked_user_report(*tables, RULES).collect()}
+    assert got == {1: (False, True, False), 2: (True, False, False), 4: (True, False, False),
+                   5: (True, False, True)}
+
+
+def test_user_risk_profile_counts(tables):
+    from ledgerlens.operators.reviews import user_risk_profile
+
+    got = {r.user_id: tuple(r)[1:] for r in user_risk_profile(*tables, RULES).select(
+        "user_id", "cards", "outgoing", "over_limit", "high_amount_failed", "suspicious_status",
+        "negative_balance_cards", "is_vip_profile", "blocked").collect()}
+    assert got == {
+        1: (1, 5, 1, 0, 0, 0, False, True),
+        2: (1, 5, 0, 1, 0, 1, True, True),
+        3: (1, 1, 0, 0, 0, 0, False, False),
+        4: (0, 0, 0, 0, 0, 0, True, True),
+        5: (2, 0, 0, 0, 0, 0, False, True),
+        6: (2, 3, 1, 0, 1, 0, False, False),
+    }
+
+
+def test_idle_cards_have_a_utilisation(tables):
+    from ledgerlens.operators.activity import card_limit_utilisation
+
+    _, cards, txns = tables
+    got = {r.card_id: (r.transactions, float(r.spent), r.utilisation, r.over_limit)
+           for r in card_limit_utilisation(cards, txns, RULES).collect()}
+    assert len(got) == len(CARDS)
+    assert got[10] == (0, 0.0, 0.0, False)
+    assert got[61] == (3, 80.0, 1.6, True)
+    assert got[51] == (0, 0.0, None, True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pyarrow.parquet as pq
@@ -178,3 +179,18 @@ def test_late_rows_stream_equals_the_file_scan(spark, odd_dir, tmp_path):
     ws = new_workspace(spark)
     assert canon(S.stream_late_rows(spark, odd_dir, ws).collect()) == expected
     assert canon(S.stream_late_rows(spark, odd_dir, ws).collect()) == expected
+
+
+def test_streams_read_a_folder_of_parts_in_name_order(spark, small_dir, tmp_path):
+    """Part files count whole, and their modification times do not change the alerts."""
+    parts = tmp_path / "transactions.parquet"
+    parts.mkdir()
+    files = _split_extract(small_dir, parts, pieces=3)
+    for age, path in enumerate(files):
+        os.utime(path, (1_700_000_000 - 1000 * age,) * 2)
+    inp = Inputs(spark, small_dir)
+    summary = S.stream_daily_summary(spark, str(tmp_path), new_workspace(spark))
+    assert canon(summary.collect()) == canon(R.daily_summary(inp.transactions).collect())
+    alerts = [S.stream_failure_alerts(spark, folder, inp.users, inp.cards, new_workspace(spark))
+              for folder in (str(tmp_path), small_dir)]
+    assert canon(alerts[0].collect()) == canon(alerts[1].collect())
