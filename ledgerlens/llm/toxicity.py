@@ -84,13 +84,14 @@ def document_odds(harmless: np.ndarray | float) -> np.ndarray | float:
     return np.log(-np.expm1(harmless)) - harmless
 
 
-def telling_words(texts: list[set[bytes]], y: np.ndarray) -> list[bytes]:
-    """Words that occur in toxic texts clearly more often than by chance, in order."""
+def telling_words(texts: list[str], y: np.ndarray) -> list[bytes]:
+    """Features that occur in toxic texts clearly more often than by chance, in order."""
     in_all, in_toxic = Counter(), Counter()
-    for words, toxic in zip(texts, y):
-        in_all.update(words)
+    for text, toxic in zip(texts, y):
+        held = features([w for _, _, words in sentences(text) for w in words])
+        in_all.update(held)
         if toxic:
-            in_toxic.update(words)
+            in_toxic.update(held)
     share, found = y.mean(), []
     for word, toxic in in_toxic.items():
         n = in_all[word]
@@ -107,15 +108,14 @@ def fit_toxicity_model(sample: LabelledSample, steps: int = 400, rate: float = 1
     """Fit on texts labelled 1 (toxic) and 0. Gives None unless both labels occur."""
     if set(sample.labels) != {0, 1}:
         return None
-    split = [[features(words) for _, _, words in sentences(t)] for t in sample.texts]
     y = np.array(sample.labels)
-    known = {w: i for i, w in enumerate(telling_words([set().union(*t) for t in split], y))}
+    known = {w: i for i, w in enumerate(telling_words(sample.texts, y))}
 
     # Flat lists: the text of each sentence, and the (sentence, word) pairs.
     text_of, pair_sentence, pair_word = [], [], []
-    for i, text in enumerate(split):
-        for words in text:
-            here = [known[w] for w in words if w in known]
+    for i, text in enumerate(sample.texts):
+        for _, _, words in sentences(text):
+            here = [known[w] for w in sorted(known.keys() & features(words))]
             pair_sentence += [len(text_of)] * len(here)
             pair_word += here
             text_of.append(i)
