@@ -32,11 +32,14 @@ def max_seen_before(df: DataFrame, time_col: str = "created_at", file_col: str =
 
 
 def late_rows(df: DataFrame, lateness: str = "2 days", id_col: str = "id",
-              time_col: str = "created_at") -> DataFrame:
-    """Rows whose time is more than ``lateness`` behind the latest time seen before them."""
+              time_col: str = "created_at", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows whose time is more than ``lateness`` behind the latest time seen before them.
+
+    ``keep`` names further columns of ``df`` to return.
+    """
     seen = max_seen_before(df, time_col)
     late = seen.filter(F.col(time_col).isNotNull() & F.col("max_seen_at").isNotNull()
                        & (F.col(time_col) < F.col("max_seen_at") - F.expr(f"INTERVAL {lateness}")))
     micros = F.timestamp_diff("MICROSECOND", F.col(time_col), F.col("max_seen_at"))
     return late.select(F.col(id_col).alias("transaction_id"), time_col, "max_seen_at",
-                       F.floor(micros / 1000000).cast("bigint").alias("lateness_seconds"))
+                       F.floor(micros / 1000000).cast("bigint").alias("lateness_seconds"), *keep)

@@ -2,8 +2,8 @@
 
 Every job reads its extract folder as a file stream with the declared schema, keeps its
 progress and state in a checkpoint folder, and writes an exactly-once sink: a file sink
-for append-only output, or a ``foreachBatch`` merge into a versioned table for keyed
-output that changes over time. Restarting a job with the same checkpoint resumes after
+for append-only output; a folder that every batch adds its changed rows to, read back by
+key; or, for small results, a merge into a versioned table. Restarting a job with the same checkpoint resumes after
 the last committed batch, so rows are neither lost nor repeated.
 
 ``run_available`` drives a query until all currently available input is processed,
@@ -25,7 +25,7 @@ from ledgerlens.operators import rules as R
 from ledgerlens.operators.cleaning import TABLE_SPECS, clean_ctes
 from ledgerlens.plans.inputs import cleaned
 from ledgerlens.sources.extracts import EXTRACT_SCHEMAS
-from ledgerlens.sources.sinks import register_table, table_replace
+from ledgerlens.sources.sinks import table_append, table_replace
 from ledgerlens.sources.workspace import Workspace, new_workspace
 from ledgerlens.streaming.arrival import late_rows
 
@@ -102,6 +102,24 @@ def upsert_sink(ws: Workspace, name: str, keys: list[str], database: str):
     return write
 
 
+BATCH_FIELD = StructField("_batch", LongType())
+
+
+def change_log(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The rows that batches added to ``location`` so far, with their ``_batch`` number.
+
+    Batches add rows by ``add_changes`` and never read or rewrite earlier ones. A batch
+    replayed after a failure adds its rows again, so readers take one row per key.
+    """
+    logged = StructType([*schema.fields, BATCH_FIELD])
+    table_append(spark.createDataFrame([], logged), location)
+    return _read_sink(spark, location, logged)
+
+
+def add_changes(rows: DataFrame, batch_id: int, location: str) -> None:
+    table_append(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), location)
+
+
 def _read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -157,7 +175,8 @@ def stream_card_velocity(spark: SparkSession, folder: str, ws: Workspace, min_ro
                          files_per_batch: int | None = None) -> DataFrame:
     """(card, ten-minute window) pairs with at least ``min_rows`` transactions.
 
-    Counts only grow, so each batch merges the windows that have reached the threshold.
+    Each batch adds the windows it changed that have reached the threshold; of a window
+    that several batches changed, the latest state counts.
     Without ``watermark`` every window stays open and late rows always count; a
     watermark such as '2 days' bounds the state at the cost of ignoring later rows.
     """
@@ -173,21 +192,15 @@ def stream_card_velocity(spark: SparkSession, folder: str, ws: Workspace, min_ro
                .filter(F.col("transactions") >= min_rows)
                .select("from_card_id", F.col("window.start").alias("window_start"),
                        F.col("window.end").alias("window_end"), "transactions", "amount"))
-    db = ws.database
+    sink = ws.table_dir("card_velocity") + "/changes"
     run_available(windows.writeStream.outputMode("update")
-                  .foreachBatch(upsert_sink(ws, "card_velocity", ["from_card_id", "window_start"],
-                                            db)),
+                  .foreachBatch(lambda batch, batch_id: add_changes(batch, batch_id, sink)),
                   ws.state_dir("card_velocity_stream"))
-    name = f"{db}.card_velocity"
-    if not spark.catalog.tableExists(name):
-        register_table(spark, "card_velocity", _empty_sink(spark, windows, ws, "card_velocity"), db)
-    return spark.table(name)
-
-
-def _empty_sink(spark: SparkSession, stream: DataFrame, ws: Workspace, name: str) -> str:
-    location = ws.table_dir(name) + "/empty"
-    spark.createDataFrame([], stream.schema).write.parquet(location)
-    return location
+    latest = F.max_by(F.struct("transactions", "amount"), "_batch").alias("_latest")
+    return (change_log(spark, sink, windows.schema)
+            .groupBy("from_card_id", "window_start", "window_end").agg(latest)
+            .select("from_card_id", "window_start", "window_end", "_latest.transactions",
+                    "_latest.amount"))
 
 
 ALERT_SCHEMA = StructType([StructField("user_id", LongType()),
@@ -301,24 +314,21 @@ def stream_late_rows(spark: SparkSession, folder: str, ws: Workspace, lateness:
     """Rows more than ``lateness`` behind the latest time seen earlier in their own file.
 
     A file stream never splits a file between micro-batches, so each batch holds whole
-    files and the blocked running maximum of ``late_rows`` runs on the batch. Rows are
-    merged into the sink table by batch id, so a batch replayed after a failure replaces
-    its own rows instead of adding them twice.
+    files and the blocked running maximum of ``late_rows`` runs on the batch. Batches add
+    their late rows with the place in the file, by which a replayed batch's rows count once.
     """
     raw = stream_extract(spark, folder, "transactions", files_per_batch, pattern)
     timed = raw.select("id", timestamp_value("created_at").alias("created_at"), "_file", "_row")
-    db = ws.database
-    merge = upsert_sink(ws, "late_rows", ["_batch"], db)
+    place = ("_file", "_row")
+    sink = ws.table_dir("late_rows") + "/changes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge(late_rows(batch, lateness).withColumn("_batch", F.lit(batch_id).cast("bigint")),
-              batch_id)
+        add_changes(late_rows(batch, lateness, keep=place), batch_id, sink)
 
     run_available(timed.writeStream.foreachBatch(write), ws.state_dir("late_rows_stream"))
-    name = f"{db}.late_rows"
-    if not spark.catalog.tableExists(name):
-        return late_rows(spark.createDataFrame([], timed.schema), lateness)
-    return spark.table(name).drop("_batch")
+    schema = late_rows(spark.createDataFrame([], timed.schema), lateness, keep=place).schema
+    return (change_log(spark, sink, schema).dropDuplicates(list(place))
+            .drop("_batch", *place))
 
 
 def stream_late_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import shutil
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -181,6 +183,38 @@ def test_late_rows_stream_equals_the_file_scan(spark, odd_dir, tmp_path):
     assert canon(S.stream_late_rows(spark, odd_dir, ws).collect()) == expected
 
 
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    """Only changed rows are added per batch, and a batch added twice counts once."""
+    location = str(tmp_path / "changes")
+    state = spark.createDataFrame([(1, 5)], "card bigint, n bigint")
+    for batch_id, rows in ((0, state), (1, state.withColumn("n", F.lit(6).cast("bigint"))),
+                           (1, state.withColumn("n", F.lit(6).cast("bigint")))):
+        S.add_changes(rows, batch_id, location)
+    log = S.change_log(spark, location, state.schema)
+    assert canon(log.collect()) == [(1, 5, 0), (1, 6, 1), (1, 6, 1)]
+
+
+def test_late_rows_and_velocity_after_a_lost_commit(spark, small_dir, tmp_path):
+    """The last batch runs again when its commit is missing, with the same results."""
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    _split_extract(small_dir, inbox, pieces=3)
+    ws = new_workspace(spark)
+    jobs = {"late_rows_stream": S.stream_late_rows,
+            "card_velocity_stream": partial(S.stream_card_velocity, min_rows=1)}
+    for state, job in jobs.items():
+        def run():
+            return canon(job(spark, str(inbox), ws, pattern="transactions-*.parquet",
+                             files_per_batch=1).collect())
+        once = run()
+        commits = Path(ws.state_dir(state).removeprefix("file:")) / "commits"
+        last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+        assert last == 2
+        for path in (commits / str(last), commits / f".{last}.crc"):
+            path.unlink(missing_ok=True)
+        assert once and run() == once
+
+
 def test_streams_read_a_folder_of_parts_in_name_order(spark, small_dir, tmp_path):
     """Part files count whole, and their modification times do not change the alerts."""
     parts = tmp_path / "transactions.parquet"
