@@ -22,6 +22,7 @@ from ledgerlens.functions.cleaning import status_key
 from ledgerlens.operators import rules as R
 from ledgerlens.operators.cleaning import clean_ctes
 from ledgerlens.operators.rules import SUM_TYPE, Rules, ntz
+from ledgerlens.sources.workspace import ensure_checkpoint_dir
 
 
 def _zero() -> Column:
@@ -256,8 +257,10 @@ def top_spenders_ranked(users: DataFrame, cards: DataFrame, transactions: DataFr
     """
     spark = transactions.sparkSession
     per_card = R.outgoing_per_card(transactions, F.sum("amount").alias("a"))
+    # Kept, since both the cut-off and the leaders are taken from the sums.
+    ensure_checkpoint_dir(spark)
     sent = (per_card.join(_user_cards(users, cards), "card_id", "inner").groupBy("user_id")
-            .agg(F.sum("a").cast(SUM_TYPE).alias("sent_amount")))
+            .agg(F.sum("a").cast(SUM_TYPE).alias("sent_amount"))).checkpoint()
     amounts = _top_values(sent, "sent_amount", top, distinct=True)
     ranks = spark.createDataFrame([(a, i + 1) for i, a in enumerate(amounts)],
                                   f"sent_amount {SUM_TYPE}, dense_rank int")
@@ -273,9 +276,10 @@ def top_receiving_cards(transactions: DataFrame, top: int = 20) -> DataFrame:
     above it gets rank 1 + the number of larger sums among them, joined back by value.
     """
     spark = transactions.sparkSession
+    ensure_checkpoint_dir(spark)
     recv = (transactions.filter(F.col("to_card_id").isNotNull()).groupBy("to_card_id")
             .agg(F.sum("amount").cast(SUM_TYPE).alias("received_amount"),
-                 F.count(F.lit(1)).alias("received_count")))
+                 F.count(F.lit(1)).alias("received_count"))).checkpoint()
     best = _top_values(recv, "received_amount", top, distinct=False)
     if not best:
         return recv.withColumn("rank", F.lit(None).cast("int")).filter(F.lit(False))
