@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import datetime
 from decimal import Decimal
@@ -9,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from ledgerlens.__main__ import main
 from ledgerlens.plans import pipeline as P
 from ledgerlens.plans.load_jobs import run_ingest
 from ledgerlens.sources.manifest import CsvLocator, SourceEntry, TableLocator, manifest_from_dict
@@ -234,6 +236,38 @@ def test_full_run_without_one_source(spark, small_dir, tmp_path):
     assert spark.table(f"{ws.database}.retrieveinfo").agg({"retrieved_at": "max"}).first()[0] == as_of
 
 
+def test_command_line_load_replaces_tables_and_adds_to_the_history(spark, tmp_path, capsys):
+    # Made-up extracts and their map, as a source system delivers them day by day.
+    rows = {
+        "users": {"id": "1", "name": "Ann", "email": "ann@example.com", "phone_number": "",
+                  "total_balance": "{balance}", "is_vip": "0", "created_at": "2024-01-01"},
+        "cards": {"id": "10", "user_id": "1", "balance": "-5", "limit_amount": "100",
+                  "is_blocked": "0"},
+        "transactions": {"id": "7", "from_card_id": "10", "to_card_id": "10", "amount": "250",
+                         "status": "success", "created_at": "2025-01-01 10:00:00",
+                         "transaction_type": "payment"},
+    }
+    files, manifest = {}, {}
+    for tid, (table, row) in zip(("01", "02", "03"), rows.items()):
+        codes = [f"{i:02}" for i in range(len(row))]
+        files[f"t{tid}.csv"] = (",".join(f"{tid}-{c}" for c in codes) + "\n"
+                                + ",".join(row.values()) + "\n")
+        manifest[tid] = {"table": table, "file": f"t{tid}.csv", "columns": dict(zip(codes, row))}
+    (tmp_path / "map.json").write_text(json.dumps(manifest, indent=2))
+    folder = tmp_path / "files"
+    folder.mkdir()
+    db = new_workspace(spark).database
+    for run, balance in enumerate(("100", "900000000"), start=1):
+        for name, text in files.items():
+            (folder / name).write_text(text.replace("{balance}", balance))
+        main(["load", str(folder), "--manifest", str(tmp_path / "map.json"), "--database", db])
+        assert "published" in capsys.readouterr().out
+        assert [str(r.total_balance) for r in spark.table(f"{db}.users").collect()] == [balance + ".00"]
+        assert spark.table(f"{db}.retrieveinfo").count() == 3 * run
+        assert spark.table(f"{db}.vip_users").count() == run - 1
+        assert spark.table(f"{db}.vw_fraud_detection").count() == 1
+
+
 def test_csv_source_with_quoted_line_break_and_fractional_key(spark, tmp_path):
     # A made-up extract with a line break in quotes and a key that is no whole number.
     entry = SourceEntry("07", "notes", "notes.csv", {"01": "id", "02": "card_id", "03": "text"})
