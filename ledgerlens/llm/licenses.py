@@ -78,7 +78,7 @@ def phrase_places(docs: DataFrame, text_col: str = "text") -> DataFrame:
     anywhere = f"(?i)(?<!{WORD})(?:{'|'.join(map(_phrase, PHRASES))})(?!{WORD})"
     count = F.regexp_count(text, F.lit(anywhere)).cast("long")
     # The text before the first place, and before the last one.
-    before_first = F.substring(text, F.lit(1), F.regexp_instr(text, F.lit(anywhere)) - 1)
+    before_first = F.regexp_extract(text, f"(?s)^(.*?){anywhere}", 1)
     before_last = F.regexp_extract(text, f"(?s)^(.*){anywhere}", 1)
     labels = F.array_compact(F.array(*[
         F.when(F.regexp_like(text, F.lit(f"(?i)(?<!{WORD}){_phrase(phrase)}(?!{WORD})")), F.lit(label))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 import sentencepiece
@@ -113,3 +114,16 @@ def test_license_places_and_similar_blocks(spark):
     assert got[3].n_words == 0 and got[3].first_word is None
     blocks = licenses.similar_blocks(docs).collect()
     assert [(b.doc_id, b.line, b.template) for b in blocks] == [(1, 1, 5)]
+
+
+def test_license_places_equal_a_word_by_word_search(spark):
+    # Made-up texts; characters beyond the 16-bit range stand before the phrases.
+    texts = ["🙂🙂 the MIT license, now mit-license", "🙂 cc by", "🙂mit license", "𝔸 x\ncc\nby cc by by",
+             "gnu general public gnu general public license 🙂 apache license"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in licenses.phrase_places(docs).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", row.text.lower())
+        starts = [i for i in range(len(words)) for phrase in licenses.PHRASES
+                  if words[i:i + len(phrase.split())] == phrase.split()]
+        assert (row.n_words, row.n_base) == (len(words), len(starts))
+        assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
