@@ -1,13 +1,15 @@
 """Licence notices in text: named phrases, and an exact set-similarity join with templates.
 
-The join finds every block (line) of a text that holds at least a given share of a
-template's distinct words. Words are ordered by their frequency over all texts, rarest
-first, and three filters leave few pairs to compare in full:
+The join finds every block of a text that holds at least a given share of a template's
+distinct words. A block is a run of words, up to twice as many as the template has, wherever
+lines break: notices are often wrapped, and may have words put in. Words are ordered by their
+frequency over all texts, rarest first. Texts are cut into overlapping passages, so that every
+block lies within one, and three filters leave few passages to search for blocks:
 
 * prefix: a block that meets the threshold holds one of the template's rarest words, so only
-  texts with such a word are looked into;
-* length: the block holds enough words that occur in templates at all;
-* position: enough words follow the first common one, in the block and in the template.
+  texts and passages with such a word are looked into;
+* length: the passage holds enough words that occur in templates at all;
+* position: enough words follow the first common one, in the passage and in the template.
 
 Everything is a DataFrame expression; texts do not shuffle.
 """
@@ -52,6 +54,8 @@ TEMPLATES = (
     ("cc-by-nc", "CC BY-NC"),
 )
 THRESHOLD = 0.8
+BLOCK_SHARE = 2         # words of a block for each word of the template
+PASSAGE = 128           # template words at which the blocks of one passage start
 
 
 def _any_of(words: list[str]) -> str:
@@ -95,6 +99,12 @@ def template_words(templates: tuple[tuple[str, str], ...]) -> list[set[str]]:
     return [set(re.findall(r"[0-9a-z\x80-\U0010FFFF]+", text.lower())) for _, text in templates]
 
 
+def block_sizes(templates: tuple[tuple[str, str], ...]) -> list[int]:
+    """The most words that a block may have, for each template."""
+    return [BLOCK_SHARE * len(re.findall(r"[0-9a-z\x80-\U0010FFFF]+", text.lower()))
+            for _, text in templates]
+
+
 def word_ranks(docs: DataFrame, words: set[str], text_col: str = "text") -> dict[str, int]:
     """Place of each word when ordered by frequency over all texts, rarest first.
 
@@ -113,49 +123,94 @@ def _template_table(spark: SparkSession, templates: tuple[tuple[str, str], ...],
                     ranks: dict[str, int], threshold: float) -> DataFrame:
     """One row per template and word of its prefix: every match shares one of these words."""
     rows = []
-    for number, ((label, _), words) in enumerate(zip(templates, template_words(templates))):
+    for number, ((label, _), words, size) in enumerate(zip(
+            templates, template_words(templates), block_sizes(templates))):
         ordered = sorted(ranks[w] for w in words)
         least = max(1, math.ceil(threshold * len(ordered) - 1e-9))
-        rows += [(rank, place, number, label, ordered, least)
+        rows += [(rank, place, number, label, ordered, least, size)
                  for place, rank in enumerate(ordered[:len(ordered) - least + 1])]
     return spark.createDataFrame(rows, "rank int, place int, template int, label string, "
-                                       "template_words array<int>, least int")
+                                       "template_words array<int>, least int, block_size int")
 
 
-def similar_blocks(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
-                   threshold: float = THRESHOLD, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """Every line of a text that holds at least ``threshold`` of a template's distinct words.
+def _passages(texts: DataFrame, words: list[str], longest: int) -> DataFrame:
+    """``texts`` with one row per ``passage``: template words and their places in the text.
 
-    Returns ``id_col``, ``line`` (from 0), ``template`` (its number), ``label`` and
-    ``containment``. Null and empty texts have no match.
+    Each block of at most ``longest`` words that starts with a template word is in a passage.
     """
+    every = F.regexp_extract_all(F.lower("text"), F.lit(WORD + "+"), F.lit(0))
+    hits = F.filter(F.transform(every, lambda w, at: F.struct(at.alias("at"), w.alias("word"))),
+                    lambda hit: hit["word"].isin(words))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("hits"), F.lit(1)), F.lit(PASSAGE))
+    return (texts.withColumn("hits", hits)
+            .withColumn("passage", F.explode(F.transform(
+                starts, lambda start: F.slice("hits", start, PASSAGE + longest))))
+            .drop("hits", "text"))
+
+
+def _matching_blocks(docs: DataFrame, templates: tuple[tuple[str, str], ...], threshold: float,
+                     id_col: str, text_col: str) -> DataFrame:
+    """One row per passage and template with ``blocks``: the place of the first word of each
+    block that meets the threshold, and how many words it shares with the template."""
     spark = docs.sparkSession
     ranks = word_ranks(docs, set().union(*template_words(templates)), text_col)
     table = _template_table(spark, templates, ranks, threshold)
     rare = {row["rank"] for row in table.select("rank").distinct().collect()}
-    has_rare = F.lit(_any_of([w for w, r in ranks.items() if r in rare]))
-    every = F.lit(_any_of(sorted(ranks, key=lambda w: (-len(w), w))))
+    rare_words = [w for w, r in ranks.items() if r in rare]
     rank_of = F.create_map(*[F.lit(x) for pair in ranks.items() for x in pair])
 
-    lines = (docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).alias("text"))
-             .filter(F.regexp_like("text", has_rare))
-             .select("id", F.posexplode(F.split("text", "\n")).alias("line", "block"))
-             .filter(F.regexp_like("block", has_rare)))
-    ranked = lines.select("id", "line", F.array_sort(F.array_distinct(F.transform(
-        F.regexp_extract_all("block", every, F.lit(0)),
-        lambda w: F.element_at(rank_of, F.lower(w))))).alias("words"))
-    pairs = (ranked.select("id", "line", "words", F.posexplode("words").alias("at", "rank"))
+    texts = (docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).alias("text"))
+             .filter(F.regexp_like("text", F.lit(_any_of(rare_words))))
+             # Words in each line, to tell the line of a word.
+             .withColumn("line_words", F.transform(
+                 F.split("text", "\n"), lambda line: F.regexp_count(line, F.lit(WORD + "+")))))
+    ranked = (_passages(texts, list(ranks), max(block_sizes(templates)))
+              .filter(F.exists("passage", lambda hit: hit["word"].isin(rare_words)))
+              .withColumn("passage", F.transform("passage", lambda hit: F.struct(
+                  hit["at"].alias("at"), F.element_at(rank_of, hit["word"]).alias("rank"))))
+              .withColumn("words", F.array_sort(F.array_distinct(F.col("passage.rank")))))
+    pairs = (ranked.select("*", F.posexplode("words").alias("place_in_passage", "rank"))
              .join(F.broadcast(table), "rank", "inner"))
     enough_words = F.size("words") >= F.col("least")
-    enough_left = (F.least(F.size("template_words") - F.col("place"), F.size("words") - F.col("at"))
-                   >= F.col("least"))
+    enough_left = (F.least(F.size("template_words") - F.col("place"),
+                           F.size("words") - F.col("place_in_passage")) >= F.col("least"))
     common = F.array_intersect("words", "template_words")
+
+    def block(hit: Column, n: Column) -> Column:
+        following = F.filter(F.slice("shared", n + 1, F.col("block_size")),
+                             lambda other: other["at"] < hit["at"] + F.col("block_size"))
+        return F.struct(hit["at"].alias("at"), F.size(F.array_distinct(following["rank"])).alias("common"))
+
     return (pairs.filter(enough_words & enough_left).withColumn("common", common)
             # A pair meets once for each rare word it shares; the first of them speaks for it.
             .filter((F.col("common")[0] == F.col("rank")) & (F.size("common") >= F.col("least")))
-            .select(F.col("id").alias(id_col), "line", "template", "label",
-                    (F.size("common") / F.size("template_words")).alias("containment")))
+            .withColumn("shared", F.filter(
+                "passage", lambda hit: F.array_contains("template_words", hit["rank"])))
+            .withColumn("blocks", F.filter(F.transform("shared", block),
+                                           lambda found: found["common"] >= F.col("least")))
+            .filter(F.size("blocks") > 0))
+
+
+def similar_blocks(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
+                   threshold: float = THRESHOLD, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """Every line of a text on which a block begins that holds at least ``threshold`` of a
+    template's distinct words. The block may go on over the next lines.
+
+    Returns ``id_col``, ``line`` (from 0), ``template`` (its number), ``label`` and the best
+    ``containment``. Null and empty texts have no match.
+    """
+    found = _matching_blocks(docs, templates, threshold, id_col, text_col).select(
+        "id", "line_words", "template", "label", F.size("template_words").alias("size"),
+        F.explode("blocks").alias("block"))
+    # Takes the words of line after line away until the block's first word is reached.
+    start = F.struct(F.col("block.at").alias("left"), F.lit(0).alias("line"))
+    line = F.aggregate("line_words", start, lambda so_far, n: F.when(
+        so_far["left"] >= n, F.struct((so_far["left"] - n).alias("left"), (so_far["line"] + 1).alias("line")))
+        .otherwise(F.struct(F.lit(-1).alias("left"), so_far["line"].alias("line"))))["line"]
+    return (found.withColumn("line", line).groupBy("id", "line", "template", "label")
+            .agg(F.max(F.col("block.common") / F.col("size")).alias("containment"))
+            .withColumnRenamed("id", id_col))
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
@@ -167,9 +222,10 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     ``score`` is 1 with a phrase, else the best containment of a template, else 0. Rows that
     share an id share their block labels.
     """
-    matches = (similar_blocks(docs, templates, threshold, id_col, text_col)
-               .groupBy(F.col(id_col).alias("_id"))
-               .agg(F.collect_set("label").alias("_labels"), F.max("containment").alias("_best")))
+    containment = F.array_max(F.col("blocks.common")) / F.size("template_words")
+    matches = (_matching_blocks(docs, templates, threshold, id_col, text_col)
+               .groupBy(F.col("id").alias("_id"))
+               .agg(F.collect_set("label").alias("_labels"), F.max(containment).alias("_best")))
     base = phrase_places(docs.select(F.col(quoted(id_col)), F.col(quoted(text_col))), text_col).drop(text_col)
     none = F.array().cast("array<string>")
     return (base.join(matches, F.col(id_col).eqNullSafe(F.col("_id")), "left")

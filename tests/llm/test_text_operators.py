@@ -116,6 +116,21 @@ def test_license_places_and_similar_blocks(spark):
     assert [(b.doc_id, b.line, b.template) for b in blocks] == [(1, 1, 5)]
 
 
+def test_notices_are_found_across_line_breaks(spark):
+    # Made-up documents around customary notices, wrapped as in source files.
+    bsd = ("// Redistribution and use in source and binary forms, with or without\n"
+           "// modification, are permitted provided that the following conditions\n// are met:")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files")
+    far_apart = mit.replace("\n", "\n" + "word " * 100)
+    texts = [bsd, "pre\n\n" + mit, "of the " * 1000 + "\n" + mit + "\n" + bsd, far_apart]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(docs).collect()}
+    assert got == {0: (["bsd"], 1.0), 1: (["mit"], 1.0), 2: (["bsd", "mit"], 1.0), 3: ([], 0.0)}
+    best = {(b.doc_id, b.label): b.line for b in licenses.similar_blocks(docs).collect() if b.containment == 1}
+    assert best[0, "bsd"] == 0 and best[1, "mit"] == 2
+
+
 def test_license_places_equal_a_word_by_word_search(spark):
     # Made-up texts; characters beyond the 16-bit range stand before the phrases.
     texts = ["🙂🙂 the MIT license, now mit-license", "🙂 cc by", "🙂mit license", "𝔸 x\ncc\nby cc by by",
