@@ -2,7 +2,8 @@
 
 One zstandard dictionary is trained on texts labelled good, one on texts labelled bad. A
 text is compressed with both; the difference of the sizes, relative to the text's length,
-is positive for texts like the good ones. A logistic curve fitted on texts that the
+is positive for texts like the good ones. Long texts are compressed in pieces, each with a
+fresh dictionary, so that all of a text counts and not its beginning alone. A logistic curve fitted on texts that the
 dictionaries have not seen turns the difference into a probability.
 """
 
@@ -27,6 +28,8 @@ PIECE_BYTES = 2000
 PIECES_PER_LABEL = 3000
 # Added to a text's length, so that the fixed cost of a frame does not decide short texts.
 FRAME_BYTES = 200
+# So much of a text is compressed at once: later on, its own past would replace the dictionary.
+BYTES_AT_ONCE = 16_000
 GOOD = 0.7
 
 
@@ -46,7 +49,8 @@ class Compressors:
     def difference(self, text: str) -> float:
         """Bytes saved by the good dictionary over the bad one, relative to the length."""
         raw = text.encode("utf-8", "replace")
-        saved = len(self._bad.compress(raw)) - len(self._good.compress(raw))
+        pieces = [raw[i:i + BYTES_AT_ONCE] for i in range(0, len(raw), BYTES_AT_ONCE)]
+        saved = sum(len(self._bad.compress(piece)) - len(self._good.compress(piece)) for piece in pieces)
         return saved / (len(raw) + FRAME_BYTES)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import jobs, language, quality, toxicity
@@ -27,6 +28,22 @@ def test_quality_of_held_out_documents(spark, large_dir):
     assert sum(r.quality == r.predicted for r in rows) >= 0.93 * len(rows)
 
 
+def test_all_of_a_long_text_counts_for_its_quality():
+    # Made-up languages of random words, one for good texts and one for bad ones.
+    rng = np.random.default_rng(5)
+    words = {label: ["".join(rng.choice(list("abcdefghijklmnop"), 7)) for _ in range(3000)] for label in (0, 1)}
+
+    def text(label: int, count: int) -> str:
+        return " ".join(rng.choice(words[label], count))
+
+    good, bad = (quality._dictionary([text(label, 1000) for _ in range(60)]) for label in (1, 0))
+    compressors = quality.Compressors(good, bad)
+    short, long = compressors.difference(text(1, 1500)), compressors.difference(text(1, 300_000))
+    assert short > 0 and long == pytest.approx(short, rel=0.2)
+    assert compressors.difference(text(0, 20_000) + text(1, 200_000)) > short / 2
+    assert compressors.difference(text(1, 20_000) + text(0, 200_000)) < -short / 2
+
+
 def test_toxicity_of_held_out_documents(spark, large_dir):
     labels = read_table(spark, large_dir, "labels")
     rows = jobs.document_toxicity(spark, large_dir).join(labels, "doc_id").filter("held_out").collect()
