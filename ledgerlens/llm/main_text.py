@@ -27,10 +27,13 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.page_layouts import composed_pages
 from ledgerlens.llm.tables import per_text, quoted, with_fields
 
-# Comments, elements whose content is no text, tags, other markup, a tag cut off at the end.
+# Comments, self-closed drawings, elements whose content is no text, tags, other markup, a tag
+# cut off at the end. A hyphen continues a tag's name: <svg-icon> is no drawing.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])[^>]*/>"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title|object)(?=[\s/>])[^>]*>"
+    r".*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[/!?a-z][^>]*(?:>|\Z)", re.S | re.I)
 ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)

@@ -68,6 +68,14 @@ def test_main_text_leaves_the_surroundings_out(spark):
     assert right >= 85
 
 
+@pytest.mark.parametrize("icon", [
+    "<svg-icon name='x'></svg-icon>", "<title-bar></title-bar>", "<select-box/>", "<svg class='i' />", "<svg/>",
+    "<svg><title>no</title></svg>", "<svg >no</svg >", "<title>no</title>"])
+def test_an_icon_hides_no_text_after_it(icon):
+    tree = main_text.parse_page(f"<header>{icon}</header><p>All of it</p><svg><path/></svg><p>stays</p>")
+    assert list(tree.texts.values()) == ["All of it", "stays"]
+
+
 def test_no_node_is_kept_without_its_parent():
     tree = main_text.parse_page("<div>a<div>b</div></div><p>c</p>")
     odds = {"#page": 0.0, "div": -5.0, "#text": 1.0, "p": 1.0}
