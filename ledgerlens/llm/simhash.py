@@ -159,6 +159,19 @@ def fingerprint_links(prints: DataFrame, count: int, distance: int = MAX_DISTANC
             .applyInArrow(_link_group(distance), "src long, dst long"))
 
 
+def _with_components(marked: DataFrame, distance: int) -> DataFrame:
+    """``marked`` (``id``, ``print`` and others; checkpointed) with ``component_id``."""
+    prints = (marked.groupBy("print").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("size"))
+              .checkpoint())
+    known = prints.filter(F.col("node").isNotNull())
+    links = fingerprint_links(known, known.count(), distance).checkpoint()
+    linked = links.select(F.col("src").alias("id")).union(links.select("dst"))
+    groups = connected_components(linked, links).withColumnRenamed("id", "node")
+    components = prints.join(groups, "node", "left").select(
+        "print", "size", F.coalesce("component_id", "node").alias("component_id")).checkpoint()
+    return join_groups(marked, components, "print", "size", marked.count())
+
+
 def near_duplicates(docs: DataFrame, width: int = WORDS_PER_SHINGLE,
                     distance: int = MAX_DISTANCE, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
@@ -172,15 +185,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS_PER_SHINGLE,
     ensure_checkpoint_dir(docs.sparkSession)
     marked = docs.select(F.col(quoted(id_col)).alias("id"),
                          fingerprint(F.col(quoted(text_col)), width).alias("print")).checkpoint()
-    prints = (marked.groupBy("print").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("size"))
-              .checkpoint())
-    known = prints.filter(F.col("node").isNotNull())
-    links = fingerprint_links(known, known.count(), distance).checkpoint()
-    linked = links.select(F.col("src").alias("id")).union(links.select("dst"))
-    groups = connected_components(linked, links).withColumnRenamed("id", "node")
-    components = prints.join(groups, "node", "left").select(
-        "print", "size", F.coalesce("component_id", "node").alias("component_id")).checkpoint()
-    return join_groups(marked, components, "print", "size", marked.count()).select(
+    return _with_components(marked, distance).select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -188,11 +193,22 @@ def near_duplicates(docs: DataFrame, width: int = WORDS_PER_SHINGLE,
 def drop_near_duplicates(docs: DataFrame, width: int = WORDS_PER_SHINGLE,
                          distance: int = MAX_DISTANCE, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that have a near duplicate with a smaller id.
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id.
 
-    Rows without an id stay. Columns and their order stay as well.
+    Rows are told apart by a number of their own, so ids may repeat or be missing; a row
+    without an id stays only if its group has no id. Columns and their order stay as well.
     """
-    groups = near_duplicates(docs, width, distance, id_col, text_col)
-    dropped = groups.filter(F.col("component_id") < F.col(id_col)).select(
-        F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(quoted(id_col)) == F.col("_dropped"), "left_anti")
+    ensure_checkpoint_dir(docs.sparkSession)
+    # Checkpointed, since the numbers could differ when the rows are computed again.
+    numbered = docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("doc"),
+                           F.monotonically_increasing_id().alias("row")).checkpoint()
+    marked = numbered.select(F.col("row").alias("id"), F.col("doc")[id_col].alias("key"),
+                             fingerprint(F.col("doc")[text_col], width).alias("print")).checkpoint()
+    rows = _with_components(marked, distance).select("component_id", "id", "key")
+    order = F.struct(F.col("key").isNull(), "key", "id")
+    groups = (rows.groupBy("component_id")
+              .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("group_size"))
+              .filter(F.col("group_size") > 1).checkpoint())
+    dropped = (join_groups(rows, groups, "component_id", "group_size", marked.count())
+               .filter(F.col("id") != F.col("first.id")).select(F.col("id").alias("row")))
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")

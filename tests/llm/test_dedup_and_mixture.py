@@ -78,6 +78,16 @@ def test_near_duplicates_match_brute_force(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_near_copies_with_repeated_or_missing_ids_keep_one_row(spark):
+    # Made-up texts: the second is a near copy of the first, the others resemble none.
+    near, other, third = BASE + " more", BASE[::-1], " ".join(f"thing{i}" for i in range(300))
+    rows = [(1, BASE), (2, near), (2, other), (None, third), (None, third + " more"), (None, near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and (1, BASE) in kept and (2, other) in kept
+    assert {i for i, text in kept if text.startswith(third)} == {None}
+
+
 @pytest.mark.parametrize("count", [10, 10**7, 10**10])
 def test_close_fingerprints_always_meet(count):
     rng = np.random.default_rng(1)
