@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (exact_dedup, language, licenses, main_text, mixture, pieces, quality,
-                            rule_ledger, simhash, toxicity)
+from ledgerlens.llm import (byte_pairs, centroids, exact_dedup, language, licenses, main_text, mixture,
+                            phrases, pieces, quality, rule_ledger, simhash, toxicity)
 from ledgerlens.llm.samples import fold_of
 from ledgerlens.llm.tables import read_table
 
@@ -91,3 +92,30 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     found = main_text.extract_main_text(pages, main_text.fit_page_model(spark))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def byte_pair_documents(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Per document, its number of byte-pair tokens and digests of the ids and the decoded text.
+
+    The vocabulary defaults to ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``.
+    """
+    vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = byte_pairs.encode_byte_pairs(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary_file)
+    return encoded.select("doc_id", "n_tokens", F.sha2("packed_ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its cluster, its distance from the centroid and the clusters' inertia."""
+    found = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    digest = F.element_at(F.array(*map(F.lit, digests)), F.col("cluster") + 1) if digests else F.lit("")
+    return centroids.with_inertia(found.vectors).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language, with the counts behind their score."""
+    frequent = phrases.frequent_phrases(read_table(spark, data_dir, "documents"))
+    return phrases.top_phrases(phrases.score_phrases(frequent))
