@@ -17,6 +17,7 @@ with a proposed one is counted too, which costs time but changes no result.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,6 +55,21 @@ def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
+class _Tables:
+    """Tables of bits on their way to the tasks: compressed, since most of them is empty."""
+
+    def __init__(self, *tables: np.ndarray | None):
+        self.packed = [None if t is None else zlib.compress(t.tobytes(), 1) for t in tables]
+        self._tables: list[np.ndarray | None] | None = None
+
+    def unpacked(self) -> list[np.ndarray | None]:
+        """The tables; each worker unpacks them once."""
+        if self._tables is None:
+            self._tables = [None if p is None else np.frombuffer(zlib.decompress(p), np.uint64)
+                            for p in self.packed]
+        return self._tables
+
+
 def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
     """The words of some texts in order, each as its place in a list of the different words.
 
@@ -138,10 +154,10 @@ def _counted(docs: DataFrame, least: int, longest: int, folder: str, proposed: n
     """Phrases that one pass of ``count_phrases`` finds at least ``least`` times, written to
     ``folder``, and the number of words. Phrases of a sample come as keys alone."""
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((proposed, missed))
+    shared = spark.sparkContext.broadcast(_Tables(proposed, missed))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        proposed, missed = shared.value
+        proposed, missed = shared.value.unpacked()
         for batch in batches:
             langs = batch["lang"]
             for lang in langs.unique().to_pylist():
