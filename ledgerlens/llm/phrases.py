@@ -1,17 +1,18 @@
 """Phrases whose words occur together more often than chance, found by Toivonen's method.
 
 A sample of the documents proposes phrases: those that occur there often enough to be worth a
-look. One pass over all documents then counts exactly every proposed phrase and the border
-around them: phrases that were not proposed although both their longest parts were. A frequent
-phrase outside both would have a frequent part in the border. So if no phrase of the border is
-frequent, none was missed.
-
-Otherwise a second pass counts what the first left out because of them: phrases whose longest
-parts are each proposed, or hold a phrase that the sample missed. That closes the search, since
-any frequent phrase found in the second pass holds a missed one too.
-
-Tasks know the proposed phrases by a table of bits of fixed size. A phrase that shares its bit
-with a proposed one is counted too, which costs time but changes no result.
+look. One pass over all documents then counts every proposed phrase and the border around them:
+phrases that were not proposed although both their longest parts were. A frequent phrase outside
+both would have a frequent part in the border. So if no phrase of the border is frequent, none
+was missed.
+
+The border is large, so this pass counts short keys instead of texts. A second pass counts the
+texts of what was frequent. If the sample missed any of that, the same pass also counts all
+phrases that hold a missed one and are made of frequent parts otherwise. That closes the search,
+since a frequent phrase that the first pass left out must hold a missed one.
+
+Tasks know phrases by tables of bits of fixed size. A phrase that shares its bit with another
+may be counted needlessly, which costs time but changes no result.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import quoted, text_slices
-from ledgerlens.sources.workspace import Workspace, new_workspace
+from ledgerlens.sources.workspace import new_workspace
 
 UNKNOWN_LANGUAGE = "und"
 SAMPLE_SHARE = 1 / 8
@@ -58,15 +60,13 @@ def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 class _Tables:
     """Tables of bits on their way to the tasks: compressed, since most of them is empty."""
 
-    def __init__(self, *tables: np.ndarray | None):
-        self.packed = [None if t is None else zlib.compress(t.tobytes(), 1) for t in tables]
-        self._tables: list[np.ndarray | None] | None = None
+    def __init__(self, *tables: np.ndarray):
+        self.packed = [zlib.compress(t.tobytes(), 1) for t in tables]
+        self._tables: list[np.ndarray] = []
 
-    def unpacked(self) -> list[np.ndarray | None]:
+    def unpacked(self) -> list[np.ndarray]:
         """The tables; each worker unpacks them once."""
-        if self._tables is None:
-            self._tables = [None if p is None else np.frombuffer(zlib.decompress(p), np.uint64)
-                            for p in self.packed]
+        self._tables = self._tables or [np.frombuffer(zlib.decompress(p), np.uint64) for p in self.packed]
         return self._tables
 
 
@@ -100,117 +100,96 @@ def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], np.nd
             np.add.reduceat(mixed, offsets))
 
 
-def count_phrases(texts: list[str], lang: str, longest: int, proposed: np.ndarray,
-                  missed: np.ndarray | None = None,
-                  extend: bool = True) -> Iterator[tuple[int, list[str], np.ndarray, np.ndarray]]:
-    """Counts in some texts: number of words, the phrases, their keys and how often each occurs.
+@dataclass(frozen=True)
+class Counts:
+    """How often each phrase of ``words`` words occurs in some texts, with their keys."""
+
+    words: int
+    keys: np.ndarray
+    totals: np.ndarray
+    texts: list[str] | None = None
+
+
+def count_phrases(texts: list[str], lang: str, lengths: range, known: np.ndarray,
+                  missed: np.ndarray | None = None) -> Iterator[Counts]:
+    """Counts single words and the phrases whose longest parts are both ``known``.
 
-    Without ``missed``, counts all single words and the phrases whose longest parts are both
-    ``proposed``. With it, counts the phrases that this left out and whose longest parts are
-    proposed, missed or, with ``extend``, hold a missed phrase. The phrase without words stands
-    for the number of all words.
+    With ``missed``, only counts phrases that are known themselves or hold a missed one, and
+    takes parts that do so as known. It then returns their texts too, and as a phrase without
+    words the number of all words.
     """
     word, piece, names, keys = words_of(texts)
     if not len(word):
         return
     seed = np.uint64(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little"))
     word_keys = keys = _mixed(keys ^ seed)
-    if missed is None:
-        yield 0, [""], np.zeros(1, np.uint64), np.array([len(word)])
-        yield 1, names, keys, np.bincount(word)
+    if missed is not None:
+        yield Counts(0, np.zeros(1, np.uint64), np.array([len(word)]), [""])
     # Where phrases of the current length start, and which phrase it is there.
-    at, phrase, phrases = np.arange(len(word)), word, names
-    counted = np.full(len(names), missed is not None)           # by the pass before
-    holds_missed = np.zeros(len(names), bool)
-    for length in range(2, longest + 1):
-        marked = _marked(proposed, keys)
-        counted &= marked
+    at = np.arange(len(word))
+    phrase, holds_missed = word, np.zeros(len(names), bool)
+    for length in range(1, lengths.stop):
+        wanted = _marked(known, keys)
         if missed is not None:
-            holds_missed = _marked(missed, keys) | (holds_missed & extend)
-            marked |= holds_missed
+            holds_missed |= _marked(missed, keys)
+            wanted |= holds_missed
+        if length in lengths:
+            totals = np.bincount(phrase)
+            if missed is None:
+                yield Counts(length, keys, totals)
+            else:
+                start = np.empty(len(keys), np.int64)
+                start[phrase] = at
+                yield Counts(length, keys[wanted], totals[wanted], [
+                    " ".join([names[w] for w in word[i:i + length].tolist()]) for i in start[wanted].tolist()])
         here = np.full(len(word) + 1, -1)
         here[at] = phrase
-        at = at[(at + length <= len(word)) & marked[phrase]]
-        at = at[piece[at] == piece[at + length - 1]]
+        at = at[(at + length < len(word)) & wanted[phrase]]
+        at = at[piece[at] == piece[at + length]]
         at = at[here[at + 1] >= 0]
-        at = at[marked[here[at + 1]]]
+        at = at[wanted[here[at + 1]]]
         if not len(at):
             return
-        phrase, different = pd.factorize(here[at] * len(names) + word[at + length - 1])
+        phrase, different = pd.factorize(here[at] * len(names) + word[at + length])
         head, last = different // len(names), different % len(names)
         tail = np.empty(len(different), np.int64)
         tail[phrase] = here[at + 1]
-        counted = counted[head] & counted[tail]
         holds_missed = holds_missed[head] | holds_missed[tail]
         keys = _mixed(keys[head] * np.uint64(3) + word_keys[last])
-        phrases = [f"{phrases[h]} {names[w]}" for h, w in zip(head.tolist(), last.tolist())]
-        fresh = np.flatnonzero(~counted)
-        yield (length, phrases if len(fresh) == len(phrases) else [phrases[i] for i in fresh.tolist()],
-               keys[fresh], np.bincount(phrase)[fresh])
 
 
-def _counted(docs: DataFrame, least: int, longest: int, folder: str, proposed: np.ndarray,
-             missed: np.ndarray | None, sample: bool = False) -> DataFrame:
-    """Phrases that one pass of ``count_phrases`` finds at least ``least`` times, written to
-    ``folder``, and the number of words. Phrases of a sample come as keys alone."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(_Tables(proposed, missed))
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+    """Texts of one language at a time."""
+    for batch in batches:
+        langs = batch["lang"]
+        for lang in langs.unique().to_pylist():
+            for texts in text_slices(batch["text"].filter(pc.equal(langs, lang))):
+                yield lang, texts
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        proposed, missed = shared.value.unpacked()
-        for batch in batches:
-            langs = batch["lang"]
-            for lang in langs.unique().to_pylist():
-                for texts in text_slices(batch["text"].filter(pc.equal(langs, lang))):
-                    for words, phrases, keys, totals in count_phrases(texts, lang, longest, proposed,
-                                                                      missed, not sample):
-                        n = len(phrases)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.repeat(lang, n), pa.repeat(pa.scalar(words, pa.int32()), n),
-                             pa.nulls(n, pa.string()) if sample else pa.array(phrases, pa.string()),
-                             pa.array(keys.view(np.int64)), pa.array(totals.astype(np.int64)),
-                             pa.array(_marked(proposed, keys))],
-                            names=["lang", "words", "phrase", "key", "total", "proposed"])
-
-    schema = "lang string, words int, phrase string, key bigint, total bigint, proposed boolean"
-    counts = (docs.mapInArrow(count, schema).groupBy("lang", "words", "phrase", "key", "proposed")
-              .agg(F.sum("total").alias("total"))
-              .filter((F.col("total") >= least) | (F.col("words") == 0)))
-    counts.write.parquet(folder)
-    return spark.read.parquet(folder)
 
+def _frequent_keys(docs: DataFrame, least: int, lengths: range, known: np.ndarray) -> np.ndarray:
+    """Bits of what ``count_phrases`` counts at least ``least`` times in ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(_Tables(known))
 
-def _missed(counts: DataFrame, longest: int) -> np.ndarray | None:
-    """Bits of the counted phrases that were not proposed, if there are any.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, = shared.value.unpacked()
+        for lang, texts in _slices(batches):
+            for found in count_phrases(texts, lang, lengths, known):
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys.view(np.int64)), pa.array(found.totals)],
+                                                 names=["key", "total"])
 
-    Full-length phrases are part of no other. No more rows than the table has numbers reach
-    the driver.
-    """
     place = F.col("key").bitwiseAND(F.lit(BITS - 1))
-    rows = (counts.filter(~F.col("proposed") & F.col("words").between(1, longest - 1))
+    # No more rows than the table has numbers reach the driver.
+    rows = (docs.mapInArrow(count, "key bigint, total bigint").groupBy("key").agg(F.sum("total").alias("total"))
+            .filter(F.col("total") >= least)
             .select(F.shiftright(place, 6).alias("at"),
                     F.expr("shiftleft(1L, CAST(key & 63 AS INT))").alias("bit"))
             .groupBy("at").agg(F.bit_or("bit").alias("bit")).toArrow())
-    if not len(rows):
-        return None
     bits = np.zeros(BITS // 64, np.uint64)
     bits[rows["at"].to_numpy()] = rows["bit"].to_numpy().view(np.uint64)
     return bits
 
 
-def _propose(sample: DataFrame, least: int, longest: int, ws: Workspace) -> np.ndarray:
-    """Bits of the phrases that occur ``least`` times in the sample, found length by length."""
-    proposed, missed = np.zeros(BITS // 64, np.uint64), None
-    for words in range(1, longest):
-        counts = _counted(sample, least, longest, ws.table_dir(f"proposed-{words}"), proposed, missed, True)
-        if missed is not None:
-            proposed |= missed
-        missed = _missed(counts, longest)
-        if missed is None:
-            return proposed
-    return proposed | missed
-
-
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_col: str = "text",
                      lang_col: str = "lang", sample_share: float = SAMPLE_SHARE) -> DataFrame:
     """All phrases of up to ``longest`` words that occur ``least`` times in their language.
@@ -220,19 +199,34 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     as lower case. Phrases don't reach across ``.,;:!?`` or line breaks. Null texts are empty
     and null languages ``und``. The sample only decides how much is counted, not the result.
     """
-    ws = new_workspace(docs.sparkSession)
+    spark = docs.sparkSession
+    ws = new_workspace(spark)
     texts = docs.select(F.coalesce(F.col(quoted(lang_col)), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                         F.coalesce(F.col(quoted(text_col)), F.lit("")).alias("text"))
-    folder = ws.table_dir("sample")
-    texts.filter(F.rand(1) < sample_share).write.parquet(folder)
-    proposed = _propose(docs.sparkSession.read.parquet(folder), max(2, int(least * sample_share * CAUTION)),
-                        longest, ws)
-    found = _counted(texts, least, longest, ws.table_dir("counted"), proposed, None)
-    missed = _missed(found, longest)
-    if missed is not None:
-        found = found.unionByName(_counted(texts, least, longest, ws.table_dir("counted-further"), proposed,
-                                           missed))
-    return found.drop("key", "proposed")
+    texts.filter(F.rand(1) < sample_share).write.parquet(ws.table_dir("sample"))
+    sample = spark.read.parquet(ws.table_dir("sample"))
+    proposed = np.zeros(BITS // 64, np.uint64)
+    for length in range(1, longest):
+        proposed |= _frequent_keys(sample, max(2, int(least * sample_share * CAUTION)),
+                                   range(length, length + 1), proposed)
+    frequent = _frequent_keys(texts, least, range(1, longest + 1), proposed)
+    shared = spark.sparkContext.broadcast(_Tables(frequent, frequent & ~proposed))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, missed = shared.value.unpacked()
+        for lang, texts in _slices(batches):
+            for found in count_phrases(texts, lang, range(1, longest + 1), frequent, missed):
+                n = len(found.keys)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, n), pa.repeat(pa.scalar(found.words, pa.int32()), n),
+                     pa.array(found.texts, pa.string()), pa.array(found.totals)],
+                    names=["lang", "words", "phrase", "total"])
+
+    counts = (texts.mapInArrow(count, "lang string, words int, phrase string, total bigint")
+              .groupBy("lang", "words", "phrase").agg(F.sum("total").alias("total"))
+              .filter((F.col("total") >= least) | (F.col("words") == 0)))
+    counts.write.parquet(ws.table_dir("phrases"))
+    return spark.read.parquet(ws.table_dir("phrases"))
 
 
 def score_phrases(frequent: DataFrame) -> DataFrame:
