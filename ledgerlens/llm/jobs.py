@@ -117,5 +117,6 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 most telling phrases of each language, with the counts behind their score."""
-    frequent = phrases.frequent_phrases(read_table(spark, data_dir, "documents"))
-    return phrases.top_phrases(phrases.score_phrases(frequent))
+    docs = read_table(spark, data_dir, "documents")
+    scored = phrases.score_phrases(phrases.frequent_phrases(docs), phrases.count_words(docs))
+    return phrases.top_phrases(scored)

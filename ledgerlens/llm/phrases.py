@@ -6,10 +6,10 @@ phrases that were not proposed although both their longest parts were. A frequen
 both would have a frequent part in the border. So if no phrase of the border is frequent, none
 was missed.
 
-The border is large, so this pass counts short keys instead of texts. A second pass counts the
-texts of what was frequent. If the sample missed any of that, the same pass also counts all
-phrases that hold a missed one and are made of frequent parts otherwise. That closes the search,
-since a frequent phrase that the first pass left out must hold a missed one.
+The border is large, so its phrases are counted by short keys instead of their texts. If some of
+them are frequent, a second pass counts these by text, and with them all phrases that hold a
+missed one and are made of frequent parts otherwise. That closes the search, since a frequent
+phrase that the first pass left out must hold a missed one.
 
 Tasks know phrases by tables of bits of fixed size. A phrase that shares its bit with another
 may be counted needlessly, which costs time but changes no result.
@@ -20,7 +20,6 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -100,48 +99,34 @@ def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], np.nd
             np.add.reduceat(mixed, offsets))
 
 
-@dataclass(frozen=True)
-class Counts:
-    """How often each phrase of ``words`` words occurs in some texts, with their keys."""
-
-    words: int
-    keys: np.ndarray
-    totals: np.ndarray
-    texts: list[str] | None = None
-
-
 def count_phrases(texts: list[str], lang: str, lengths: range, known: np.ndarray,
-                  missed: np.ndarray | None = None) -> Iterator[Counts]:
-    """Counts single words and the phrases whose longest parts are both ``known``.
+                  missed: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, list[str | None]]]:
+    """Keys, counts and texts of single words and of phrases whose longest parts are ``known``.
 
-    With ``missed``, only counts phrases that are known themselves or hold a missed one, and
-    takes parts that do so as known. It then returns their texts too, and as a phrase without
-    words the number of all words.
+    Phrases that are not known themselves come without text. With ``missed``, parts may also
+    hold a missed phrase, and only phrases that do so are returned, with their texts.
     """
     word, piece, names, keys = words_of(texts)
     if not len(word):
         return
     seed = np.uint64(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little"))
     word_keys = keys = _mixed(keys ^ seed)
-    if missed is not None:
-        yield Counts(0, np.zeros(1, np.uint64), np.array([len(word)]), [""])
     # Where phrases of the current length start, and which phrase it is there.
     at = np.arange(len(word))
     phrase, holds_missed = word, np.zeros(len(names), bool)
     for length in range(1, lengths.stop):
         wanted = _marked(known, keys)
+        returned = np.ones(len(keys), bool)
         if missed is not None:
-            holds_missed |= _marked(missed, keys)
+            returned = holds_missed = holds_missed | _marked(missed, keys)
             wanted |= holds_missed
         if length in lengths:
-            totals = np.bincount(phrase)
-            if missed is None:
-                yield Counts(length, keys, totals)
-            else:
-                start = np.empty(len(keys), np.int64)
-                start[phrase] = at
-                yield Counts(length, keys[wanted], totals[wanted], [
-                    " ".join([names[w] for w in word[i:i + length].tolist()]) for i in start[wanted].tolist()])
+            start = np.empty(len(keys), np.int64)
+            start[phrase] = at
+            start[~wanted] = -1
+            yield keys[returned], np.bincount(phrase)[returned], [
+                " ".join([names[w] for w in word[i:i + length].tolist()]) if i >= 0 else None
+                for i in start[returned].tolist()]
         here = np.full(len(word) + 1, -1)
         here[at] = phrase
         at = at[(at + length < len(word)) & wanted[phrase]]
@@ -158,32 +143,34 @@ def count_phrases(texts: list[str], lang: str, lengths: range, known: np.ndarray
         keys = _mixed(keys[head] * np.uint64(3) + word_keys[last])
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
-    """Texts of one language at a time."""
-    for batch in batches:
-        langs = batch["lang"]
-        for lang in langs.unique().to_pylist():
-            for texts in text_slices(batch["text"].filter(pc.equal(langs, lang))):
-                yield lang, texts
+def _frequent(docs: DataFrame, least: int, lengths: range, known: np.ndarray,
+              missed: np.ndarray | None = None) -> DataFrame:
+    """What ``count_phrases`` counts at least ``least`` times in ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(_Tables(known, *([] if missed is None else [missed])))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = batch["lang"]
+            for lang in langs.unique().to_pylist():
+                for texts in text_slices(batch["text"].filter(pc.equal(langs, lang))):
+                    for keys, totals, phrases in count_phrases(texts, lang, lengths, *shared.value.unpacked()):
+                        phrases = pa.array(phrases, pa.string())
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(keys.view(np.int64)), pa.array(totals), phrases,
+                             pc.if_else(phrases.is_valid(), lang, None)], names=["key", "total", "phrase", "lang"])
 
-def _frequent_keys(docs: DataFrame, least: int, lengths: range, known: np.ndarray) -> np.ndarray:
-    """Bits of what ``count_phrases`` counts at least ``least`` times in ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(_Tables(known))
+    return (docs.mapInArrow(count, "key bigint, total bigint, phrase string, lang string")
+            .groupBy("key", "phrase", "lang").agg(F.sum("total").alias("total")).filter(F.col("total") >= least))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, = shared.value.unpacked()
-        for lang, texts in _slices(batches):
-            for found in count_phrases(texts, lang, lengths, known):
-                yield pa.RecordBatch.from_arrays([pa.array(found.keys.view(np.int64)), pa.array(found.totals)],
-                                                 names=["key", "total"])
 
+def _bits(phrases: DataFrame) -> np.ndarray:
+    """The table of bits for the keys of ``phrases``.
+
+    No more rows than the table has numbers reach the driver.
+    """
     place = F.col("key").bitwiseAND(F.lit(BITS - 1))
-    # No more rows than the table has numbers reach the driver.
-    rows = (docs.mapInArrow(count, "key bigint, total bigint").groupBy("key").agg(F.sum("total").alias("total"))
-            .filter(F.col("total") >= least)
-            .select(F.shiftright(place, 6).alias("at"),
-                    F.expr("shiftleft(1L, CAST(key & 63 AS INT))").alias("bit"))
+    rows = (phrases.select(F.shiftright(place, 6).alias("at"),
+                           F.expr("shiftleft(1L, CAST(key & 63 AS INT))").alias("bit"))
             .groupBy("at").agg(F.bit_or("bit").alias("bit")).toArrow())
     bits = np.zeros(BITS // 64, np.uint64)
     bits[rows["at"].to_numpy()] = rows["bit"].to_numpy().view(np.uint64)
@@ -195,9 +182,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     """All phrases of up to ``longest`` words that occur ``least`` times in their language.
 
     Returns ``lang``, ``words`` (how many), ``phrase`` (words joined by blanks) and ``total``,
-    all exact, plus one row per language with 0 words: the number of all its words. A-Z counts
-    as lower case. Phrases don't reach across ``.,;:!?`` or line breaks. Null texts are empty
-    and null languages ``und``. The sample only decides how much is counted, not the result.
+    all exact. A-Z counts as lower case. Phrases don't reach across ``.,;:!?`` or line breaks.
+    Null texts are empty and null languages ``und``. The sample only decides how much is counted,
+    not the result.
     """
     spark = docs.sparkSession
     ws = new_workspace(spark)
@@ -207,38 +194,37 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     sample = spark.read.parquet(ws.table_dir("sample"))
     proposed = np.zeros(BITS // 64, np.uint64)
     for length in range(1, longest):
-        proposed |= _frequent_keys(sample, max(2, int(least * sample_share * CAUTION)),
-                                   range(length, length + 1), proposed)
-    frequent = _frequent_keys(texts, least, range(1, longest + 1), proposed)
-    shared = spark.sparkContext.broadcast(_Tables(frequent, frequent & ~proposed))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, missed = shared.value.unpacked()
-        for lang, texts in _slices(batches):
-            for found in count_phrases(texts, lang, range(1, longest + 1), frequent, missed):
-                n = len(found.keys)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, n), pa.repeat(pa.scalar(found.words, pa.int32()), n),
-                     pa.array(found.texts, pa.string()), pa.array(found.totals)],
-                    names=["lang", "words", "phrase", "total"])
-
-    counts = (texts.mapInArrow(count, "lang string, words int, phrase string, total bigint")
-              .groupBy("lang", "words", "phrase").agg(F.sum("total").alias("total"))
-              .filter((F.col("total") >= least) | (F.col("words") == 0)))
-    counts.write.parquet(ws.table_dir("phrases"))
-    return spark.read.parquet(ws.table_dir("phrases"))
-
-
-def score_phrases(frequent: DataFrame) -> DataFrame:
+        proposed |= _bits(_frequent(sample, max(2, int(least * sample_share * CAUTION)),
+                                    range(length, length + 1), proposed))
+    lengths = range(1, longest + 1)
+    _frequent(texts, least, lengths, proposed).write.parquet(ws.table_dir("counted"))
+    counted = spark.read.parquet(ws.table_dir("counted"))
+    found, missed = counted.filter("phrase IS NOT NULL"), _bits(counted.filter("phrase IS NULL"))
+    if missed.any():
+        _frequent(texts, least, lengths, _bits(counted), missed).write.parquet(ws.table_dir("missed"))
+        # A phrase may come twice if it shares its bit with another, with equal counts.
+        found = found.unionByName(spark.read.parquet(ws.table_dir("missed"))).distinct()
+    return found.select("lang", F.size(F.split("phrase", " ")).alias("words"), "phrase", "total")
+
+
+def count_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The number of words of each language, as ``lang`` and ``n``."""
+    words = F.regexp_count(F.col(quoted(text_col)), F.lit(r"[^ \t.,;:!?\n\x0B\f\r]+"))
+    return (docs.groupBy(F.coalesce(F.col(quoted(lang_col)), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
+            .agg(F.sum(F.coalesce(words, F.lit(0)).cast("bigint")).alias("n")))
+
+
+def score_phrases(frequent: DataFrame, sizes: DataFrame) -> DataFrame:
     """Scores the phrases of two and more words among ``frequent`` by their weakest cut.
 
+    ``sizes`` has the number of words of each language, as ``count_words`` returns it.
+
     Cut in two, a phrase that occurs a times out of n words has parts that occur l and r times,
     and the score a * n / (l * r), in thousandths, rounded down. The lowest one counts, and the
     first cut among equals. Leaves out phrases that never occur outside one longer phrase of
     ``frequent``.
     """
-    counts = frequent.filter("words > 0").select("lang", "phrase", "total")
-    sizes = frequent.filter("words = 0").select("lang", F.col("total").alias("n"))
+    counts = frequent.select("lang", "phrase", "total")
     phrases = (frequent.filter("words > 1")
                .select("lang", "phrase", "words", F.col("total").alias("a"), F.split("phrase", " ").alias("w")))
     # A longer phrase never occurs more often, so one that occurs as often covers its parts.

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from ledgerlens.llm.byte_pairs import BytePairCodec, encode_byte_pairs
 from ledgerlens.llm.centroids import Simplex, cluster_vectors, nearest, with_inertia
-from ledgerlens.llm.phrases import frequent_phrases, score_phrases, top_phrases
+from ledgerlens.llm.phrases import count_words, frequent_phrases, score_phrases, top_phrases
 
 
 @pytest.fixture(scope="module")
@@ -155,7 +155,7 @@ def test_phrases_equal_brute_force(spark):
     docs += [("en", "one two three four five six seven")] * 30 + [("en", None), ("fr", ""), ("fr", " .")]
     frame = spark.createDataFrame(docs, "lang string, text string").repartition(4)
     for share in (0.02, 0.5):
-        scored = score_phrases(frequent_phrases(frame, least=12, sample_share=share))
+        scored = score_phrases(frequent_phrases(frame, least=12, sample_share=share), count_words(frame))
         rows = [tuple(r) for r in scored.select("lang", "phrase", "a", "l", "r", "n", "score").collect()]
         assert len(rows) == len(set(rows)) and set(rows) == plain_phrases(docs, 12)
     best = top_phrases(scored, most=7).collect()
@@ -168,11 +168,12 @@ def test_phrases_equal_brute_force(spark):
 
 def test_scores_are_exact_beyond_64_bits(spark):
     big = 3_000_000_000_000_007
-    rows = [("en", 0, "", 9 * big), ("en", 1, "a", big), ("en", 1, "b", big + 2), ("en", 2, "a b", big - 5)]
+    rows = [("en", 1, "a", big), ("en", 1, "b", big + 2), ("en", 2, "a b", big - 5)]
     frame = spark.createDataFrame(rows, "lang string, words int, phrase string, total bigint")
-    assert score_phrases(frame).first()["score"] == 1000 * (big - 5) * 9 * big // (big * (big + 2))
+    sizes = spark.createDataFrame([("en", 9 * big)], "lang string, n bigint")
+    assert score_phrases(frame, sizes).first()["score"] == 1000 * (big - 5) * 9 * big // (big * (big + 2))
 
 
 def test_no_documents_give_no_phrases(spark):
     frame = spark.createDataFrame([], "lang string, text string")
-    assert top_phrases(score_phrases(frequent_phrases(frame))).count() == 0
+    assert top_phrases(score_phrases(frequent_phrases(frame), count_words(frame))).count() == 0
