@@ -35,8 +35,10 @@ UNKNOWN_LANGUAGE = "und"
 SAMPLE_SHARE = 1 / 8
 # A phrase is proposed at this share of the count to expect in the sample, so that few are missed.
 CAUTION = 1 / 4
-# Bits that mark the proposed phrases (32 MB in each worker).
-BITS = 1 << 28
+# Bits that mark the proposed phrases (16 MB in each worker).
+BITS = 1 << 27
+# Characters counted at a time, which bounds a worker's memory; longer texts are counted alone.
+PART_CHARS = 1_500_000
 
 _ENDS, _GAPS = b".,;:!?\n\x0b\x0c\r", b" \t"
 # Lower-cases A-Z, turns ends of pieces into line breaks and gaps between words into blanks.
@@ -152,7 +154,7 @@ def _frequent(docs: DataFrame, least: int, lengths: range, known: np.ndarray,
         for batch in batches:
             langs = batch["lang"]
             for lang in langs.unique().to_pylist():
-                for texts in text_slices(batch["text"].filter(pc.equal(langs, lang))):
+                for texts in text_slices(batch["text"].filter(pc.equal(langs, lang)), PART_CHARS):
                     for keys, totals, phrases in count_phrases(texts, lang, lengths, *shared.value.unpacked()):
                         phrases = pa.array(phrases, pa.string())
                         yield pa.RecordBatch.from_arrays(
