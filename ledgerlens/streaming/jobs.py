@@ -49,7 +49,7 @@ def stream_extract(spark: SparkSession, folder: str, table: str,
                    pattern: str | None = None) -> DataFrame:
     """The Parquet files of ``table`` in ``folder`` as a stream, with arrival positions.
 
-    Files are those matching ``pattern``; by default ``<table>.parquet``, which may be one
+    Files are those matching ``pattern``; by default ``<table>.parquet`` alone, which may be one
     file or a folder of part files. A batch takes all files that have arrived, or at most
     ``files_per_batch``. ``_file`` and ``_row`` (row index inside the file) give the arrival
     order within a batch: by file name, whatever the files' modification times.
@@ -57,8 +57,8 @@ def stream_extract(spark: SparkSession, folder: str, table: str,
     reader = spark.readStream.schema(EXTRACT_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    # A pattern, even one with a single match, may name files as well as folders.
-    df = reader.parquet(f"{folder}/{pattern or f'{table}.parquet*'}")
+    # A pattern, even one that fits a single name, may name files as well as folders.
+    df = reader.parquet(f"{folder}/{pattern or f'{table}.parque[t]'}")
     return df.select("*", F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.row_index").alias("_row"))
 
@@ -295,6 +295,40 @@ def stream_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_daily_summary(spark, data_dir, new_workspace(spark))
 
 
+def card_velocity_bounded(spark: SparkSession, folder: str, ws: Workspace, min_rows: int = 5,
+                          minutes: int = 10, files_per_batch: int | None = None) -> DataFrame:
+    """``stream_card_velocity`` without state that the stream has to carry along.
+
+    Every file has a clock of its own: its rows come roughly in order of time, whatever other
+    files held. Since a batch takes whole files, each window's rows of those files are summed
+    and stored once, and nothing of them stays in the stream's state. A window that several
+    files touch is the sum of what each batch stored. Late rows are counted with their file.
+    """
+    stream = clean_stream(stream_extract(spark, folder, "transactions", files_per_batch), "transactions")
+    sink = ws.table_dir("card_velocity_bounded") + "/changes"
+    window = ["from_card_id", "window_start", "window_end"]
+
+    def sums(rows: DataFrame) -> DataFrame:
+        known = rows.filter(F.col("from_card_id").isNotNull() & F.col("created_at").isNotNull())
+        return (known.groupBy("from_card_id", F.window("created_at", f"{minutes} minutes").alias("w"))
+                .agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast(R.SUM_TYPE).alias("amount"))
+                .select("from_card_id", F.col("w.start").alias("window_start"),
+                        F.col("w.end").alias("window_end"), "transactions", "amount"))
+
+    run_available(stream.writeStream.foreachBatch(lambda rows, batch: add_changes(sums(rows), batch, sink)),
+                  ws.state_dir("card_velocity_bounded"))
+    schema = sums(spark.createDataFrame([], stream.schema)).schema
+    # A batch replayed after a failure stores the same sums again: each counts once.
+    return (change_log(spark, sink, schema).dropDuplicates(["_batch", *window]).groupBy(*window)
+            .agg(F.sum("transactions").alias("transactions"), F.sum("amount").cast(R.SUM_TYPE).alias("amount"))
+            .filter(F.col("transactions") >= min_rows))
+
+
+def card_velocity_bounded_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards that send five or more transactions within ten minutes."""
+    return card_velocity_bounded(spark, data_dir, new_workspace(spark))
+
+
 def stream_card_velocity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_card_velocity(spark, data_dir, new_workspace(spark))
 

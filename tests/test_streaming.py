@@ -228,3 +228,31 @@ def test_streams_read_a_folder_of_parts_in_name_order(spark, small_dir, tmp_path
     alerts = [S.stream_failure_alerts(spark, folder, inp.users, inp.cards, new_workspace(spark))
               for folder in (str(tmp_path), small_dir)]
     assert canon(alerts[0].collect()) == canon(alerts[1].collect())
+
+
+def test_streams_leave_files_beside_the_table_alone(spark, small_dir, tmp_path):
+    """A backup next to the table must not count twice."""
+    for name in ("transactions.parquet", "transactions.parquet.bak"):
+        shutil.copy(f"{small_dir}/transactions.parquet", tmp_path / name)
+    assert S.stream_extract(spark, str(tmp_path), "transactions").isStreaming
+    summary = S.stream_daily_summary(spark, str(tmp_path), new_workspace(spark))
+    assert canon(summary.collect()) == canon(R.daily_summary(Inputs(spark, small_dir).transactions).collect())
+
+
+def test_bounded_velocity_adds_up_files_and_counts_a_replayed_batch_once(spark, small_dir, tmp_path):
+    """Windows that several files touch are whole, and the stream carries no state along."""
+    parts = tmp_path / "transactions.parquet"
+    parts.mkdir()
+    _split_extract(small_dir, parts, pieces=3)
+    ws = new_workspace(spark)
+
+    def run():
+        return canon(S.card_velocity_bounded(spark, str(tmp_path), ws, min_rows=2, files_per_batch=1).collect())
+
+    once = run()
+    assert once == canon(S.stream_card_velocity(spark, small_dir, new_workspace(spark), min_rows=2).collect())
+    checkpoint = Path(ws.state_dir("card_velocity_bounded").removeprefix("file:"))
+    assert not (checkpoint / "state").exists()
+    for path in (checkpoint / "commits" / "2", checkpoint / "commits" / ".2.crc"):
+        path.unlink(missing_ok=True)
+    assert once and run() == once
