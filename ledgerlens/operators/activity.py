@@ -582,26 +582,6 @@ SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, lower(trim(transa
 FROM clean_transactions WHERE created_at IS NOT NULL GROUP BY 1, 2
 """
 
-_DAILY = R.DAILY_SUMMARY_SQL.strip()
-
-ROLLING_7DAY_VOLUME_SQL = f"""
-WITH daily AS ({_DAILY})
-SELECT a.transaction_date, CAST(SUM(b.total_transactions) AS BIGINT) AS transactions_7d,
-       CAST(SUM(b.total_amount) AS DECIMAL(38,2)) AS amount_7d
-FROM daily a JOIN daily b ON b.transaction_date BETWEEN a.transaction_date - INTERVAL 6 DAY
-     AND a.transaction_date
-WHERE a.transaction_date IS NOT NULL GROUP BY 1
-"""
-
-DAY_OVER_DAY_CHANGE_SQL = f"""
-WITH daily AS ({_DAILY})
-SELECT a.transaction_date, a.total_transactions, a.total_amount,
-       b.total_transactions AS prev_total_transactions, b.total_amount AS prev_total_amount,
-       CAST(a.total_amount - b.total_amount AS DECIMAL(31,2)) AS change_amount
-FROM daily a LEFT JOIN daily b ON b.transaction_date = CAST(a.transaction_date - INTERVAL 1 DAY AS DATE)
-WHERE a.transaction_date IS NOT NULL
-"""
-
 FRAUD_REASON_DAILY_SQL = f"""
 WITH signals AS ({R.FRAUD_SIGNALS_SQL.strip()})
 SELECT CAST(created_at AS DATE) AS transaction_date, fraud_reason, COUNT(*) AS signals,

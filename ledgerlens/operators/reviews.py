@@ -30,7 +30,8 @@ def transaction_log_timeline(logs: DataFrame, transactions: DataFrame) -> DataFr
                     F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
                     F.max_by(F.when(timed, F.col("event")),
                              F.when(timed, F.struct("created_at", "id"))).alias("last_event"),
-                    F.bool_or(F.col("event") == "chargeback").alias("has_chargeback")))
+                    F.coalesce(F.bool_or(F.col("event") == "chargeback"), F.lit(False))
+                    .alias("has_chargeback")))
     return summary.join(transaction_ids(transactions), "transaction_id", "left_semi")
 
 
@@ -283,18 +284,6 @@ SELECT reason, COUNT(*) AS transactions,
 FROM labelled GROUP BY 1
 """
 
-REPORT_RECONCILIATION_SQL = clean_ctes("reports") + f""",
-daily AS ({R.DAILY_SUMMARY_SQL.strip()})
-SELECT r.id AS report_id, CAST(r.report_date AS DATE) AS report_date,
-       r.total_transactions AS reported_transactions, r.total_amount AS reported_amount,
-       COALESCE(d.total_transactions, 0) AS computed_transactions,
-       CAST(COALESCE(d.total_amount, 0) AS DECIMAL(30,2)) AS computed_amount,
-       r.total_transactions - COALESCE(d.total_transactions, 0) AS diff_transactions,
-       CAST(r.total_amount - COALESCE(d.total_amount, 0) AS DECIMAL(31,2)) AS diff_amount
-FROM clean_reports r LEFT JOIN daily d ON d.transaction_date = CAST(r.report_date AS DATE)
-WHERE r.report_date IS NOT NULL
-"""
-
 _DUE_SQL = clean_ctes("scheduled_payments") + """,
 p AS (
   SELECT id, card_id, amount, lower(trim(frequency)) AS f, CAST(next_payment_date AS DATE) AS d

@@ -23,16 +23,6 @@ RECOMMENDED_CONF = {
 }
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 200 * 1024 * 1024,
-                           minimum: int = 8) -> int:
-    """Initial shuffle partitions so each holds about ``target_bytes`` of the largest input.
-
-    Adaptive execution then merges small partitions and splits skewed ones, so this only
-    needs to be large enough; for 100 TB of transactions it gives about half a million.
-    """
-    return max(minimum, -(-input_bytes // target_bytes))
-
-
 def build_session(master: str | None = None, app_name: str = "ledgerlens",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with ``RECOMMENDED_CONF`` applied."""

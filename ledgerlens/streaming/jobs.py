@@ -373,7 +373,6 @@ def stream_late_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the same results in DuckDB SQL over the raw extracts, where order plays no part ---
 
 STREAM_FRAUD_SIGNALS_SQL = R.FRAUD_SIGNALS_SQL
-STREAM_DAILY_SUMMARY_SQL = R.DAILY_SUMMARY_SQL
 STREAM_LOG_INGEST_SQL = clean_ctes("logs") + """
 SELECT DISTINCT id, transaction_id, event, message, created_at FROM clean_logs
 """
