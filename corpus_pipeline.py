@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,17 @@ from ledgerlens.sources.workspace import new_workspace
 
 # A text is rejected if no language is at least this likely.
 LEAST_LANGUAGE_SCORE = 0.3
+# Columns that stages work with; documents may have any others, which stay as they are.
+KNOWN_COLUMNS = ("doc_id", "text", "lang", "source")
+
+
+def _beside(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` returns, with the columns of ``docs`` only.
+
+    A column that ``step`` adds thus can't replace one of the documents with an equal name.
+    """
+    apart = docs.toDF(*[c if c in KNOWN_COLUMNS else f"_own_{n}" for n, c in enumerate(docs.columns)])
+    return step(apart).select(apart.columns).toDF(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,10 +41,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Drops texts without a letter, and those that resemble no such language.
     """
     model = language.fit_language_model(docs)
-    # Results go to columns of their own: documents have none of these names.
-    found = language.detect_language(docs, model)
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.filter(known).select(docs.columns)
+    return _beside(docs, lambda rows: language.detect_language(rows, model).filter(known))
 
 
 def drop_repeated_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,7 +57,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out at random so that large sources weigh less, shuffled."""
-    return mixture.mix_sources(docs).select(docs.columns)
+    return _beside(docs, mixture.mix_sources)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
