@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -107,6 +108,7 @@ def parse_page(source: str) -> PageTree:
     tree = PageTree()
     open_tags: list[tuple[str, int]] = [("#page", 0)]
     parts: list[str] = []
+    opened: Counter[str] = Counter()            # how many elements of each kind are open
     links, linked, at = 0, 0, 0
 
     def end_block() -> None:
@@ -120,8 +122,11 @@ def parse_page(source: str) -> PageTree:
         linked = 0
 
     def close(tag: str, within: tuple[str, ...] = ()) -> None:
+        if not opened[tag]:
+            return
         for place in range(len(open_tags) - 1, 0, -1):
             if open_tags[place][0] == tag:
+                opened.subtract(name for name, _ in open_tags[place:])
                 del open_tags[place:]
                 return
             if open_tags[place][0] in within:
@@ -152,6 +157,7 @@ def parse_page(source: str) -> PageTree:
             close(tag, ENDS_OWN_KIND[tag])
         if tag not in VOID:
             bits = _TAG_BIT.get(tag, 0) | (_attribute_bits(token.group(4)) if token.group(4) else 0)
+            opened[tag] += 1
             open_tags.append((tag, tree.add(open_tags[-1][1], tag, bits)))
     if at < len(source):
         parts.append(source[at:])
@@ -160,8 +166,8 @@ def parse_page(source: str) -> PageTree:
 
 
 def node_features(tree: PageTree) -> np.ndarray:
-    """One row per node: sizes and densities of its subtree, place, siblings, and the kinds
-    of its own tag and attribute words and of its ancestors'."""
+    """One row per node: sizes and densities of its subtree, place, siblings, how it relates
+    to the page's longest run of text, and the kinds of its own tag and attribute words and of its ancestors'."""
     n = len(tree.parent)
     parent, own = tree.parent, np.array(tree.bits, np.int64)
     size, link, marks, leaves, nodes = ([0] * n for _ in range(5))
@@ -187,13 +193,21 @@ def node_features(tree: PageTree) -> np.ndarray:
         seen[p] += 1
     size, link, marks, leaves, nodes = (np.array(x, float) for x in (size, link, marks, leaves, nodes))
     up = np.maximum(np.array(parent), 0)
+    leaf_nodes = np.array(list(tree.texts), int)
     siblings = np.array(children, float)[up]
+    # The page's longest run of text under one parent, and how much of that a node's parent holds.
+    loose = np.zeros(n)
+    np.add.at(loose, up[up[leaf_nodes]], size[leaf_nodes] - link[leaf_nodes])
+    inner = loose.copy()
+    for i in range(n - 1, 0, -1):
+        inner[parent[i]] = max(inner[parent[i]], inner[i])
     base = np.column_stack([
         leaves == 0, [t == "#text" for t in tree.tags], depth, np.log1p(size),
         size / max(size[0], 1), size / np.maximum(size[up], 1), link / np.maximum(size, 1),
         np.log1p(size / (nodes + 1)), 100 * marks / np.maximum(size, 1), np.log1p(leaves),
         np.log1p(size / np.maximum(leaves, 1)), np.log1p(siblings),
-        np.array(rank) / np.maximum(siblings, 1), np.array(first) / n])
+        np.array(rank) / np.maximum(siblings, 1), np.array(first) / n,
+        inner / max(inner[0], 1), loose[up] / max(inner[0], 1), loose[up[up]] / max(inner[0], 1)])
     bit = np.arange(N_BITS)
     return np.hstack([base, (own[:, None] >> bit) & 1, (np.array(above)[:, None] >> bit) & 1])
 
@@ -240,7 +254,7 @@ def _flat(model) -> TreeEnsemble:
                         max(t.depth for t in model.trees))
 
 
-def fit_page_model(spark: SparkSession, pages: int = 400, trees: int = 20, depth: int = 5,
+def fit_page_model(spark: SparkSession, pages: int = 1000, trees: int = 40, depth: int = 5,
                    seed: int = 7) -> TreeEnsemble:
     """Fit the trees on that many composed pages. The result is the same for the same seed."""
     rows = []
@@ -252,7 +266,10 @@ def fit_page_model(spark: SparkSession, pages: int = 400, trees: int = 20, depth
         rows += [(x, float(y)) for x, y in zip(node_features(tree).tolist(), wanted)]
     table = spark.createDataFrame(rows, "x array<double>, label double").select(
         array_to_vector("x").alias("features"), "label").coalesce(4)
-    return _flat(GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed).fit(table))
+    # Each split sees a third of the features, so that no tree relies on names of roles alone.
+    trainer = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed,
+                            featureSubsetStrategy="onethird")
+    return _flat(trainer.fit(table))
 
 
 def chosen_text(tree: PageTree, log_odds: np.ndarray) -> str:

@@ -2,8 +2,9 @@
 
 Each page puts an article among the usual surroundings: menus, headers, footers, sidebars,
 adverts, notices, forms, share links and reader comments. Every region comes in several
-forms, with elements that name their role or with plain ones marked by attributes. All
-words are invented; words of the article hold a marker that no other text holds.
+forms, with elements that name their role or with plain ones marked by attributes. On some
+pages no element tells its role: all are plain, or marked by generated names. All words are
+invented; words of the article hold a marker that no other text holds.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ MARKER = "qj"
 class _Composer:
     def __init__(self, rng: random.Random):
         self.rng = rng
+        self.pauses = 0.3           # share of words before a comma or full stop on the current page
+        self.nameless = ""          # how the current page marks its elements, if not by their role
 
     def words(self, low: int, high: int, marker: str = "") -> str:
         pick = self.rng.choice
         found = []
         for _ in range(self.rng.randint(low, high)):
             word = "".join(pick("aeiounrstlm") for _ in range(self.rng.randint(1, 9)))
-            found.append(word + pick(["", "", "", "", ",", "."]))
+            found.append(word + (pick(",.") if self.rng.random() < self.pauses else ""))
         if marker:
             found[self.rng.randrange(len(found))] += marker
         return " ".join(found)
@@ -31,6 +34,9 @@ class _Composer:
     def tag(self, names: str, kinds: str, inner: str) -> str:
         """An element named for its role, a plain one marked by an attribute, or at times neither."""
         rng = self.rng
+        if self.nameless:
+            code = "".join(rng.choices("0123456789bcdfghjkxz", k=5))
+            return f"<div>{inner}</div>" if self.nameless == "plain" else f'<div class="{rng.choice("acsx")}-{code}">{inner}</div>'
         if rng.random() < 0.08:
             return f"<div>{inner}</div>"
         if names and rng.random() < 0.5:
@@ -55,13 +61,17 @@ class _Composer:
 
     def article(self) -> str:
         rng, blocks = self.rng, []
+        divided = rng.random() < (0.3 if self.nameless else 0.05)
         if rng.random() < 0.85:
             level = rng.choice(["h1", "h1", "h2"])
             blocks.append(f"<{level}>{self.words(1, 12, MARKER)}</{level}>")
-        for _ in range(rng.choice([1, 1, 2, 3, 5, 8, 15, 40])):
-            kind, text = rng.random(), self.words(1, rng.choice([2, 8, 60, 200]), MARKER)
+        # Where nothing tells its role, an article is known by its length.
+        count, least = ([3, 5, 8, 15, 40], 8) if self.nameless else ([1, 1, 2, 3, 5, 8, 15, 40], 1)
+        for _ in range(rng.choice(count)):
+            kind, text = rng.random(), self.words(least, least + rng.choice([1, 7, 59, 199]), MARKER)
             if kind < 0.75:
-                blocks.append(f"<p>{text}" + rng.choice(["</p>", "</p>", "</p>", ""]))
+                blocks.append(f"<div>{text}</div>" if divided else
+                              f"<p>{text}" + rng.choice(["</p>", "</p>", "</p>", ""]))
             elif kind < 0.82:
                 blocks.append(f"<p><b>{text}<br>")
             elif kind < 0.88:
@@ -76,6 +86,9 @@ class _Composer:
         if rng.random() < 0.15:
             extra = rng.choice([self.advert, self.share])()
             blocks.insert(rng.randrange(len(blocks) + 1), extra)
+        if len(blocks) > 1 and rng.random() < 0.15:
+            # The title stands in a part of its own.
+            blocks = [f"<div>{blocks[0]}</div>", f'<div>{"".join(blocks[1:])}</div>']
         inner = "".join(blocks)
         if rng.random() < 0.3:
             inner = self.tag("", "content body text entry story prose", inner)
@@ -117,6 +130,8 @@ class _Composer:
         return self.tag("", "comments discussion replies respond", f"<h3>{self.words(1, 3)}</h3>" + "".join(one))
 
     def page(self) -> str:
+        self.pauses = self.rng.choice([0.05, 0.1, 0.2, 0.35])
+        self.nameless = self.rng.choice(["plain", "generated", "", "", ""])
         some = lambda make, chance: make() if self.rng.random() < chance else ""
         before = [some(self.notice, 0.2), some(self.header, 0.5), some(self.menu, 0.7), some(self.advert, 0.4),
                   some(self.form, 0.15)]
@@ -125,8 +140,12 @@ class _Composer:
         middle = some(self.sidebar, 0.2) + (self.article() if self.rng.random() < 0.97 else "")
         if self.rng.random() < 0.4:
             middle = self.tag("", "wrapper container layout page content main", middle + after.pop(0))
-        return ("<!DOCTYPE html><html><head><title>" + self.words(1, 8) + "</title></head><body>"
-                + "".join(before) + middle + "".join(after) + "</body></html>")
+        body = "".join(before) + middle + "".join(after)
+        for _ in range(self.rng.choice([0, 0, 0, 1, 2])):
+            body = f"<div>{body}</div>"
+        return self.rng.choice([
+            f"<!DOCTYPE html><html><head><title>{self.words(1, 8)}</title></head><body>{body}</body></html>",
+            f"<html><body>{body}</body></html>", f"<body>{body}", body])
 
 
 def composed_pages(count: int, seed: int = 7) -> Iterator[tuple[str, str]]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import time
 
 import pytest
 import sentencepiece
@@ -68,6 +70,47 @@ def test_main_text_leaves_the_surroundings_out(spark):
     assert right >= 85
 
 
+# Made-up layouts that the composer doesn't know: no element tells its role in a word it uses.
+FOREIGN_LAYOUTS = {
+    "plain": "<body><div>{menu}</div><div><h1>{title}</h1>{p}</div><div>{legal}</div></body>",
+    "generated names": "<body><div class=css-1a2>{menu}</div><div class=css-9k><div class=css-7>{p}</div></div>"
+                       "<div class=css-0>{legal}</div></body>",
+    "another language": "<body><div id=kopfzeile>{menu}</div><div id=inhalt><h1>{title}</h1>{p}</div>"
+                        "<div class=werbung>Nur heute: alles billiger.</div><div id=fusszeile>{legal}</div></body>",
+    "table": "<body><table><tr><td colspan=2>{menu}</td></tr><tr><td>{menu}</td><td><h2>{title}</h2>{p}</td></tr>"
+             "<tr><td>{legal}</td></tr></table></body>",
+    "nested": "<body><div><div><div>{menu}</div></div><div><div><h1>{title}</h1></div><div>{p}</div></div>"
+              "<div><div>{legal}</div></div></div></body>",
+}
+
+
+def test_main_text_without_names_of_roles(spark):
+    model = main_text.fit_page_model(spark)
+    sentences = ["The council met on Monday, and agreed to rebuild the old bridge.", "Work starts in spring.",
+                 "Until then, buses take the longer way round the lake.", "Nobody objected, said the mayor."]
+    draw, found, wanted, right = random.Random(1), 0, 0, 0
+    for layout in FOREIGN_LAYOUTS.values():
+        for paragraphs in (4, 6, 9, 14, 25, 40):
+            texts = [" ".join(draw.choices(sentences, k=draw.randint(2, 7))) for _ in range(paragraphs)]
+            source = layout.format(menu="".join(f"<a href=/{w}>{w}</a> " for w in ("Home", "News", "Sport", "Contact")),
+                                   title="A new bridge", legal="Copyright 2024 Someone", p="".join(
+                                       f"<p>{t}</p>" for t in texts))
+            tree = main_text.parse_page(source)
+            got = main_text.chosen_text(tree, model.log_odds(main_text.node_features(tree)))
+            assert "Home" not in got and len(got) > 0.7 * len(" ".join(texts)), source
+            found += len(got)
+            wanted += len(" ".join(texts))
+            right += sum(map(len, filter(got.__contains__, texts)))
+    # Of all characters: nearly all of the articles, and nearly nothing else.
+    assert right >= 0.9 * wanted and right >= 0.9 * found
+
+
+def test_stray_end_tags_take_little_time():
+    began = time.process_time()
+    main_text.parse_page("<div>" * 5000 + "</section>" * 50_000)
+    assert time.process_time() - began < 5
+
+
 @pytest.mark.parametrize("icon", [
     "<svg-icon name='x'></svg-icon>", "<title-bar></title-bar>", "<select-box/>", "<svg class='i' />", "<svg/>",
     "<svg><title>no</title></svg>", "<svg >no</svg >", "<title>no</title>"])
