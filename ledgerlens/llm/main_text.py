@@ -14,9 +14,10 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,7 @@ _WORD_BIT = {word: 1 << (n + len(TAG_KINDS)) for n, words in enumerate(ATTRIBUTE
              for word in words.split()}
 HIDDEN = 1 << (len(TAG_KINDS) + len(ATTRIBUTE_KINDS))
 N_BITS = len(TAG_KINDS) + len(ATTRIBUTE_KINDS) + 1
+FITTING_TASKS = 4
 
 
 @lru_cache(maxsize=20_000)
@@ -256,16 +258,27 @@ def _flat(model) -> TreeEnsemble:
 
 def fit_page_model(spark: SparkSession, pages: int = 1000, trees: int = 40, depth: int = 5,
                    seed: int = 7) -> TreeEnsemble:
-    """Fit the trees on that many composed pages. The result is the same for the same seed."""
-    rows = []
-    for source, marker in composed_pages(pages, seed):
-        tree = parse_page(source)
-        wanted = [marker in tree.texts.get(i, "") for i in range(len(tree.parent))]
-        for i in range(len(wanted) - 1, 0, -1):
-            wanted[tree.parent[i]] |= wanted[i]
-        rows += [(x, float(y)) for x, y in zip(node_features(tree).tolist(), wanted)]
-    table = spark.createDataFrame(rows, "x array<double>, label double").select(
-        array_to_vector("x").alias("features"), "label").coalesce(4)
+    """Fit the trees on that many composed pages. The result is the same for the same seed.
+
+    Tasks compose the pages and each takes its share of them, so that the driver holds none.
+    """
+    share = -(-pages // FITTING_TASKS)
+
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch["id"].to_pylist():
+                for source, marker in islice(composed_pages(pages, seed), part * share, (part + 1) * share):
+                    tree = parse_page(source)
+                    wanted = [marker in tree.texts.get(i, "") for i in range(len(tree.parent))]
+                    for i in range(len(wanted) - 1, 0, -1):
+                        wanted[tree.parent[i]] |= wanted[i]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(list(node_features(tree)), pa.list_(pa.float64())),
+                         pa.array(wanted).cast(pa.float64())], names=["x", "label"])
+
+    parts = spark.range(0, FITTING_TASKS, numPartitions=FITTING_TASKS)
+    table = (parts.mapInArrow(compose, "x array<double>, label double")
+             .select(array_to_vector("x").alias("features"), "label"))
     # Each split sees a third of the features, so that no tree relies on names of roles alone.
     trainer = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed,
                             featureSubsetStrategy="onethird")
