@@ -152,7 +152,7 @@ def test_rule_ledger_and_ablation(spark):
 
 
 def test_license_places_and_similar_blocks(spark):
-    permission = dict(enumerate(licenses.TEMPLATES))[5][1]
+    number, permission = next((n, text) for n, (_, text) in enumerate(licenses.TEMPLATES) if "hereby granted" in text)
     texts = ["see the Apache\n LICENSE, or cc-by 4.0; apache license", "pre\n" + permission.replace("free of charge", "gratis"),
              "xapache license é", None, "", "under the mit licence", "MIT License"]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id int, text string, labels string")
@@ -164,7 +164,7 @@ def test_license_places_and_similar_blocks(spark):
     assert [got[i].labels for i in (2, 3, 4, 5, 6)] == [[], [], [], [], ["mit"]]
     assert got[3].n_words == 0 and got[3].first_word is None
     blocks = licenses.similar_blocks(docs).collect()
-    assert [(b.doc_id, b.line, b.template) for b in blocks] == [(1, 1, 5)]
+    assert [(b.doc_id, b.line, b.template) for b in blocks] == [(1, 1, number)]
 
 
 def test_notices_are_found_across_line_breaks(spark):
@@ -193,3 +193,67 @@ def test_license_places_equal_a_word_by_word_search(spark):
                   if words[i:i + len(phrase.split())] == phrase.split()]
         assert (row.n_words, row.n_base) == (len(words), len(starts))
         assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
+
+
+def test_licences_that_differ_in_a_word_are_told_apart(spark):
+    # Made-up notices of licences with nearly the same wording.
+    expected = {
+        "subject to the terms of the GNU General Public License": ["gpl"],
+        "subject to the terms of the Eclipse Public License": ["epl"],
+        "subject to the terms of the Mozilla Public License, v. 2.0": ["mpl"],
+        "licensed under the GNU Lesser General Public License": ["lgpl"],
+        "licensed under the terms of the GNU Affero General Public License": ["agpl"],
+        "Creative Commons Attribution-NonCommercial 4.0 License": ["cc-by-nc"],
+        "Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa"],
+        "Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "see the license of the MIT lab under which": [],
+        "under the GNU General Public License or under the GNU Lesser General Public License": ["gpl", "lgpl"],
+    }
+    docs = spark.createDataFrame([(t,) for t in expected], "text string").selectExpr("text AS doc_id", "text")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == expected
+
+
+def test_licence_labels_follow_the_text_not_the_id(spark):
+    bsd = dict(licenses.TEMPLATES)["bsd"]
+    rows = [(1, bsd), (1, "nothing here"), (None, bsd), (None, None), (2, bsd), (2, bsd)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = sorted((str(r.doc_id), r.n_words, r.labels) for r in licenses.scan_licenses(docs).collect())
+    n = len(bsd.replace(",", "").split())
+    assert got == [("1", 2, []), ("1", n, ["bsd"]), ("2", n, ["bsd"]), ("2", n, ["bsd"]), ("None", 0, []),
+                   ("None", n, ["bsd"])]
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def plain_blocks(text: str, templates, threshold: float) -> dict[int, float]:
+    """Best containment per template among all runs of words, tried one after the other."""
+    words, best = re.findall(r"[0-9a-z\x80-\U0010FFFF]+", text.lower()), {}
+    for number, (label, template) in enumerate(templates):
+        wanted = re.findall(r"[0-9a-z\x80-\U0010FFFF]+", template.lower())
+        names = [n.split() for n, named in licenses.NAMES.items() if named == label]
+        for start in (i for i, word in enumerate(words) if word in wanted):
+            block = words[start:start + licenses.BLOCK_SHARE * len(wanted)]
+            named = any(block[i] == n[0] and words[start + i:start + i + len(n)] == n for n in names
+                        for i in range(len(block)))
+            share = len(set(block) & set(wanted)) / len(set(wanted))
+            if share >= threshold and (named or not licenses.holds_name((label, template))):
+                best[number] = max(share, best.get(number, 0))
+    return best
+
+
+def test_similar_blocks_equal_a_search_of_every_run_of_words(spark):
+    # Made-up texts: pieces of templates with words left out, put in and repeated.
+    rng, texts = random.Random(5), [None, ""]
+    for _ in range(150):
+        words = []
+        for _ in range(rng.randint(1, 4)):
+            part = rng.choice(licenses.TEMPLATES)[1].split()
+            words += [w for w in part if rng.random() > 0.08]
+            words += rng.choices(["word", "license", "public", "the", "gnu", "mit", "\n"], k=rng.randint(0, 12))
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found: dict = {}
+    for b in licenses.similar_blocks(docs).collect():
+        found[b.doc_id, b.template] = max(b.containment, found.get((b.doc_id, b.template), 0))
+    assert found == {(i, number): share for i, text in enumerate(texts)
+                     for number, share in plain_blocks(text or "", licenses.TEMPLATES, licenses.THRESHOLD).items()}
+    assert len(found) > 100
