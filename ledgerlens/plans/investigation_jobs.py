@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import breaks, customers, drift, pseudonyms, tracing
+from ledgerlens.operators import breaks, customers, drift, history, pseudonyms, tracing
 from ledgerlens.plans.cleaning_jobs import latest_transactions
 from ledgerlens.plans.customer_jobs import merchant_settlement_job
 from ledgerlens.plans.inputs import Inputs
@@ -38,6 +38,11 @@ def balance_before_chargeback_job(spark: SparkSession, data_dir: str) -> DataFra
     return tracing.balance_before_chargeback(latest_transactions(spark, data_dir), Inputs(spark, data_dir).logs)
 
 
+def card_history_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment, what was known about the sending card just before it."""
+    return history.card_history_features(latest_transactions(spark, data_dir), Inputs(spark, data_dir).logs)
+
+
 def payment_rings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money that returns to its first card through two to four others."""
     return tracing.payment_rings(latest_transactions(spark, data_dir), Inputs(spark, data_dir).cards,
