@@ -67,11 +67,11 @@ class QualityModel:
             1 / (1 + np.exp(-(self.slope * compressors.difference(text) + self.offset))))
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """A dictionary trained on pieces drawn evenly from all of the texts."""
+def _dictionary(texts: list[str], most_pieces: int = PIECES_PER_LABEL) -> bytes:
+    """A dictionary trained on at most ``most_pieces`` pieces, drawn evenly from all of the texts."""
     pieces = [raw[i:i + PIECE_BYTES] for raw in (t.encode("utf-8", "replace") for t in texts)
               for i in range(0, len(raw), PIECE_BYTES)]
-    drawn = np.random.default_rng(7).permutation(len(pieces))[:PIECES_PER_LABEL]
+    drawn = np.random.default_rng(7).permutation(len(pieces))[:most_pieces]
     chosen = [pieces[i] for i in drawn]
     size = min(DICTIONARY_BYTES, max(1024, sum(map(len, chosen)) // 10))
     try:
@@ -96,10 +96,12 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray,
     return float(theta[0] / scale), float(theta[1])
 
 
-def fit_quality_model(sample: LabelledSample) -> QualityModel | None:
+def fit_quality_model(sample: LabelledSample, pieces_per_label: int = PIECES_PER_LABEL) -> QualityModel | None:
     """Fit on texts labelled 1 (good) and 0 (bad). Gives None unless both labels occur.
 
-    Of each label, two thirds train the dictionaries and one third the curve.
+    Of each label, two thirds train the dictionaries and one third the curve. A dictionary is
+    trained on at most ``pieces_per_label`` pieces of ``PIECE_BYTES`` bytes, as it holds no more
+    than ``DICTIONARY_BYTES`` bytes in the end.
     """
     if set(sample.labels) != {0, 1}:
         return None
@@ -112,7 +114,7 @@ def fit_quality_model(sample: LabelledSample) -> QualityModel | None:
         curve = np.ones(len(labels), bool)
     held = curve & ~curve.all()
     good, bad = (_dictionary([t for t, y, h in zip(sample.texts, labels, held)
-                              if y == label and not h]) for label in (1, 0))
+                              if y == label and not h], pieces_per_label) for label in (1, 0))
     compressors = Compressors(good, bad)
     x = np.array([compressors.difference(t) for t, c in zip(sample.texts, curve) if c])
     return QualityModel(good, bad, *logistic_fit(x, labels[curve], weights[curve]))
@@ -120,9 +122,13 @@ def fit_quality_model(sample: LabelledSample) -> QualityModel | None:
 
 def learn_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
                   per_label: int = TEXTS_PER_LABEL, id_col: str = "doc_id",
-                  text_col: str = "text") -> QualityModel | None:
-    """Fit a model on at most ``per_label`` texts of ``docs`` for each label in ``labels``."""
-    return fit_quality_model(labelled_sample(docs, labels, label, per_label, id_col, text_col))
+                  text_col: str = "text", pieces_per_label: int = PIECES_PER_LABEL) -> QualityModel | None:
+    """Fit a model on at most ``per_label`` texts of ``docs`` for each label in ``labels``.
+
+    Their dictionaries are trained on at most ``pieces_per_label`` pieces of these texts.
+    """
+    sample = labelled_sample(docs, labels, label, per_label, id_col, text_col)
+    return fit_quality_model(sample, pieces_per_label)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None,
