@@ -33,6 +33,8 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "encoding": "UTF-8",
 }
+# A file whose values hold line breaks is read whole by one task, so exports are cut into files of so many rows.
+CSV_FILE_ROWS = 500_000
 
 
 def _replace_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
@@ -40,12 +42,13 @@ def _replace_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
     return df.withColumns({c: F.regexp_replace(df[c], pattern, replacement) for c in texts})
 
 
-def csv_sink(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a folder of CSV parts with a header. ``path`` must be new.
+def csv_sink(df: DataFrame, path: str, file_rows: int = CSV_FILE_ROWS) -> str:
+    """Write ``df`` as a folder of CSV parts of at most ``file_rows`` rows with a header. ``path`` must be new.
 
     Text that reads like the NULL marker gets one more backslash, which ``csv_scan`` removes.
     """
-    _replace_text(df, r"^(\\+N)\z", r"\\$1").write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    (_replace_text(df, r"^(\\+N)\z", r"\\$1").write.mode("errorifexists").options(**CSV_OPTIONS)
+     .option("maxRecordsPerFile", file_rows).csv(path))
     return path
 
 

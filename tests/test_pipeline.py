@@ -214,6 +214,12 @@ def test_csv_export_keeps_every_character(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_csv_export_is_cut_into_files_that_one_task_can_read(spark, tmp_path):
+    path = csv_sink(spark.range(25).coalesce(1), str(tmp_path / "export"), file_rows=10)
+    assert sorted(len(f.read_text().splitlines()) - 1 for f in tmp_path.glob("export/*.csv")) == [5, 10, 10]
+    assert sorted(int(r.id) for r in csv_scan(spark, path).collect()) == list(range(25))
+
+
 def test_full_run_without_one_source(spark, small_dir, tmp_path):
     """The run goes on when an extract is missing, and stamps everything with one time."""
     from ledgerlens.operators.rules import Rules
