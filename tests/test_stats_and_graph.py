@@ -56,6 +56,13 @@ def test_robust_outliers_match_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_medians_are_not_found_again_while_scoring(spark):
+    # Each step in the plan of the scores would hold a busy card's sorted rows at the same time.
+    df = spark.createDataFrame([(i, 1, float(i + 1)) for i in range(30)], "id bigint, card bigint, amount double")
+    plan = robust_outliers(df, "card", "amount")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 2 and "Aggregate" not in plan and "Window" not in plan
+
+
 def test_connected_components_small_graph(spark):
     vertices = spark.createDataFrame([(i,) for i in range(1, 13)], "id bigint")
     # Two chains in shuffled order, a triangle, and isolated vertices 11 and 12.
