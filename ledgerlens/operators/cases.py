@@ -22,13 +22,17 @@ def case_facts(transactions: DataFrame, cards: DataFrame, rules: Rules = Rules()
 
     Both hold the ``position`` columns, by which versions are ordered, and the ``reason``. A
     version has none when no rule holds or its sender is missing or unknown.
+
+    Versions are dealt out by transaction before Spark sorts them to find the first and the last,
+    since a busy card's are together until then.
     """
     labelled = with_sender_card(transactions.filter("id IS NOT NULL"), cards, "left")
     # Every card has a limit once it is cleaned, so a missing one means an unknown sender.
     reason = F.when(F.col("limit_amount").isNotNull(), fraud_reason(rules))
-    version = F.struct(*position, reason.alias("reason"))
-    return (labelled.groupBy(F.col("id").alias("transaction_id"))
-            .agg(F.min(F.when(reason.isNotNull(), version)).alias("first"), F.max(version).alias("last")))
+    versions = (labelled.select(F.col("id").alias("transaction_id"), F.struct(*position, reason.alias("reason"))
+                                .alias("version")).repartition("transaction_id"))
+    flagged = F.when(F.col("version.reason").isNotNull(), F.col("version"))
+    return versions.groupBy("transaction_id").agg(F.min(flagged).alias("first"), F.max("version").alias("last"))
 
 
 def new_facts(facts: DataFrame, known: DataFrame) -> DataFrame:
