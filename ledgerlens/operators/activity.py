@@ -81,8 +81,11 @@ def card_pair_volume(transactions: DataFrame, min_transfers: int = 3) -> DataFra
 
 
 def between_known_cards(transactions: DataFrame, cards: DataFrame) -> DataFrame:
-    """Rows whose two card ids both name a card (semi-joins on the card ids)."""
-    ids = card_ids(cards, "_cid")
+    """Rows whose two card ids both name a card (semi-joins on the card ids).
+
+    Tasks look ids up in a hash table, so the rows of a busy card are never sorted.
+    """
+    ids = card_ids(cards, "_cid").hint("shuffle_hash")
     return (transactions
             .join(ids.withColumnRenamed("_cid", "from_card_id"), "from_card_id", "left_semi")
             .join(ids.withColumnRenamed("_cid", "to_card_id"), "to_card_id", "left_semi"))

@@ -77,15 +77,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
 
 def reach_within(seeds: DataFrame, edges: DataFrame, max_hops: int = 3, node: str = "card_id",
                  src: str = "src", dst: str = "dst") -> DataFrame:
-    """Nodes reachable from any seed in 0..``max_hops`` directed edges, with the fewest hops."""
+    """Nodes reachable from any seed in 0..``max_hops`` directed edges, with the fewest hops.
+
+    Tasks look nodes up in hash tables, so the edges of a busy node are never sorted.
+    """
     ensure_checkpoint_dir(seeds.sparkSession)
     e = edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).distinct().checkpoint()
     frontier = seeds.select(F.col(node)).distinct().checkpoint()
     reached = frontier.withColumn("hops", F.lit(0))
     for hop in range(1, max_hops + 1):
-        nxt = (frontier.join(e, frontier[node] == e["_s"], "inner")
+        nxt = (e.join(frontier.select(F.col(node).alias("_s")).hint("shuffle_hash"), "_s", "left_semi")
                .select(F.col("_d").alias(node)).distinct()
-               .join(reached.select(node), node, "left_anti")).checkpoint()
+               .join(reached.select(node).hint("shuffle_hash"), node, "left_anti")).checkpoint()
         reached = reached.unionByName(nxt.withColumn("hops", F.lit(hop)))
         frontier = nxt
     return reached.select(node, F.col("hops").cast("int").alias("hops"))
