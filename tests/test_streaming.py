@@ -14,7 +14,7 @@ from ledgerlens.functions.cleaning import timestamp_value
 from ledgerlens.operators import rules as R
 from ledgerlens.plans.inputs import Inputs
 from ledgerlens.sources.extracts import read_extract_with_position
-from ledgerlens.sources.workspace import new_workspace
+from ledgerlens.sources.workspace import Workspace, new_workspace
 from ledgerlens.streaming import jobs as S
 from ledgerlens.streaming.arrival import late_rows
 
@@ -174,6 +174,13 @@ def test_failure_alerts_are_not_repeated_after_restart(spark, small_dir, tmp_pat
     assert sorted(map(tuple, final)) == sorted(map(tuple, whole))
 
 
+def test_failure_alerts_keep_no_state_in_the_stream(spark, small_dir, tmp_path):
+    inp, ws = Inputs(spark, small_dir), Workspace(str(tmp_path), "run")
+    assert S.stream_failure_alerts(spark, small_dir, inp.users, inp.cards, ws).count() > 0
+    progress = {path.name for path in Path(ws.state_dir("failure_alerts_stream")).iterdir()}
+    assert "commits" in progress and "state" not in progress
+
+
 def test_late_rows_stream_equals_the_file_scan(spark, odd_dir, tmp_path):
     raw = read_extract_with_position(spark, odd_dir, "transactions")
     timed = raw.select("id", timestamp_value("created_at").alias("created_at"), "_file", "_row")
