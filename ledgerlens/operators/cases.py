@@ -26,7 +26,7 @@ def case_facts(transactions: DataFrame, cards: DataFrame, rules: Rules = Rules()
     Versions are dealt out by transaction before Spark sorts them to find the first and the last,
     since a busy card's are together until then.
     """
-    labelled = with_sender_card(transactions.filter("id IS NOT NULL"), cards, "left")
+    labelled = with_sender_card(transactions.filter("id IS NOT NULL"), cards.hint("shuffle_hash"), "left")
     # Every card has a limit once it is cleaned, so a missing one means an unknown sender.
     reason = F.when(F.col("limit_amount").isNotNull(), fraud_reason(rules))
     versions = (labelled.select(F.col("id").alias("transaction_id"), F.struct(*position, reason.alias("reason"))
