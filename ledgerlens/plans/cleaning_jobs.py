@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import quality as Q
-from ledgerlens.operators.cleaning import clean_transactions
+from ledgerlens.operators.cleaning import TABLE_SPECS
 from ledgerlens.plans.inputs import Inputs, cleaned
 from ledgerlens.sources.extracts import BASE_TABLES, read_extract, read_extract_with_position
 from ledgerlens.sources.sinks import table_replace
@@ -55,10 +55,15 @@ def dedupe_exact_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.dedupe_exact_repeats(read_extract(spark, data_dir, "transactions"))
 
 
-def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last row per transaction id in file order (files by name, rows by position)."""
-    raw = read_extract_with_position(spark, data_dir, "transactions")
-    return clean_transactions(Q.latest_per_key(raw, "id", ["_file", "_row"]))
+def latest_transactions(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The last row per transaction id in file order (files by name, rows by position).
+
+    Only ``id`` and ``columns`` are read and moved, by default all.
+    """
+    raw, spec = read_extract_with_position(spark, data_dir, "transactions"), TABLE_SPECS["transactions"]
+    names = [c for c in spec.output if columns is None or c in ("id", *columns)]
+    latest = Q.latest_per_key(raw.select(*names, "_file", "_row"), "id", ["_file", "_row"])
+    return latest.select(*[spec.expression(c).alias(c) for c in names])
 
 
 def upsert_into(spark: SparkSession, table_dir: str, updates: DataFrame, database: str,
