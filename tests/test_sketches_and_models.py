@@ -82,6 +82,41 @@ def test_chargeback_model_ranks_held_out_rows(spark, mid_dir):
     assert auc >= 0.70
 
 
+def _largest_partition(df) -> int:
+    return df.groupBy(F.spark_partition_id().alias("p")).count().agg(F.max("count")).first()[0]
+
+
+def test_training_rows_are_dealt_out_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(M.Pipeline, "fit", lambda self, train: train)
+    features = spark.range(2000, numPartitions=1).select(
+        "id", F.lit("2024-05-01").cast("timestamp_ntz").alias("created_at"), F.rand(1).alias("x"))
+    logs = spark.createDataFrame([(5, "chargeback")], "transaction_id bigint, event string")
+    train = M.train_chargeback_model(features, logs, task_rows=50)
+    assert train.count() == 2000 and train.filter("label = 1").count() == 1
+    assert _largest_partition(train) <= 150
+
+
+def test_features_of_a_busy_card_are_built_in_several_tasks(spark, small_dir):
+    inp = Inputs(spark, small_dir)
+    busy = inp.cards.agg(F.min("id")).first()[0]
+    rows = spark.range(40000, numPartitions=8).select(
+        "id", F.when(F.col("id") % 10 > 0, busy).otherwise(F.col("id")).alias("from_card_id"),
+        F.lit(2).cast("bigint").alias("to_card_id"), F.rand(3).cast("decimal(20,2)").alias("amount"),
+        F.lit("success").alias("status"), F.lit("2024-05-01").cast("timestamp_ntz").alias("created_at"),
+        F.lit("transfer").alias("transaction_type"))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k"}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        features = M.chargeback_features(rows, inp.cards, inp.users).checkpoint()
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+    assert features.count() == 40000
+    assert _largest_partition(features) < 20000
+
+
 def test_spend_forecast_beats_the_long_run_mean_on_held_out_month(spark, mid_dir):
     inp = Inputs(spark, mid_dir)
     history = M.monthly_outgoing(inp.users, inp.cards, inp.transactions)
