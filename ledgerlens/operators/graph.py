@@ -106,20 +106,19 @@ def weighted_pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.8
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     n = nodes.count()
-    out = weights.groupBy(src).agg(F.sum(weight).alias("_total"))
-    share = (weights.join(out, src, "inner")
-             .select(F.col(src).alias("_u"), F.col(dst).alias("_v"),
-                     (F.col(weight) / F.col("_total")).alias("_p"))).checkpoint()
-    has_out = out.select(F.col(src).alias(node)).withColumn("_has_out", F.lit(True))
-    ranks = (nodes.select(node).join(has_out, node, "left")
-             .select(node, F.coalesce("_has_out", F.lit(False)).alias("_has_out"),
-                     F.lit(1.0 / n).alias("rank"))).checkpoint()
+    # Kept dealt out and sorted by source, so that each iteration moves only ranks and never the edges.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = (weights.select(F.col(src).alias("_u"), F.col(dst).alias("_v"), F.col(weight).alias("_w"))
+             .repartition(parts, "_u").sortWithinPartitions("_u").persist())
+    out = edges.groupBy(F.col("_u").alias(node)).agg(F.sum("_w").alias("_total"))
+    ranks = (nodes.select(node).join(out, node, "left")
+             .select(node, "_total", F.lit(1.0 / n).alias("rank"))).checkpoint()
     for _ in range(max_iter):
-        dangling = ranks.filter(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
-        flow = (ranks.join(share, ranks[node] == share["_u"], "inner")
-                .groupBy(F.col("_v").alias(node)).agg(F.sum(F.col("rank") * F.col("_p")).alias("_in")))
-        new = (ranks.select(node, "_has_out", F.col("rank").alias("_old")).join(flow, node, "left")
-               .select(node, "_has_out", "_old",
+        dangling = ranks.filter(F.col("_total").isNull()).agg(F.sum("rank")).first()[0] or 0.0
+        flow = (ranks.join(edges, ranks[node] == edges["_u"], "inner").groupBy(F.col("_v").alias(node))
+                .agg(F.sum(F.col("rank") * (F.col("_w") / F.col("_total"))).alias("_in")))
+        new = (ranks.select(node, "_total", F.col("rank").alias("_old")).join(flow, node, "left")
+               .select(node, "_total", "_old",
                        ((1 - damping) / n + damping * (F.coalesce("_in", F.lit(0.0))
                                                        + dangling / n)).alias("rank"))).checkpoint()
         change = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old"))).first()[0]
@@ -128,4 +127,5 @@ def weighted_pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.8
             break
     else:
         raise RuntimeError("ranks did not settle")
+    edges.unpersist()
     return ranks.select(node, "rank")

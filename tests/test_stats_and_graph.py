@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -99,6 +100,27 @@ def test_weighted_pagerank_matches_power_iteration(spark):
     assert all(abs(got[i] - r[i]) / r[i] < 1e-6 for i in range(n))
 
 
+def test_pagerank_moves_ranks_and_leaves_edges_in_place(spark, monkeypatch):
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    nodes = spark.range(20).select(F.col("id").alias("user_id"))
+    weights = spark.range(20).select(F.col("id").alias("src"), F.floor(F.col("id") / 2).alias("dst"),
+                                     F.lit(1.0).alias("w")).filter("src != dst")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranks = G.weighted_pagerank(nodes, weights, tol=0.1)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ranks.count() == 20 and len(plans) > 2
+    assert not [p for p in plans[1:] if re.search(r"hashpartitioning\(_u#\w+, \d+\), ENSURE_REQUIREMENTS", p)]
+
+
 def test_graph_jobs_match_brute_force_on_tables(spark, small_dir):
     import pyarrow.parquet as pq
 
